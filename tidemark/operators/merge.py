@@ -33,21 +33,31 @@ def conform(df: DataFrame, table_schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(names[f.name.lower()]).alias(f.name) for f in table_schema.fields])
 
 
+def row_fingerprint(df: DataFrame, columns: list[str]) -> "F.Column":
+    """A 64-bit hash of the given columns; maps are hashed as sorted entry lists."""
+    parts = []
+    for c in columns:
+        t = df.schema[c].dataType
+        parts.append(F.array_sort(F.map_entries(F.col(c))) if isinstance(t, T.MapType) else F.col(c))
+    return F.xxhash64(*parts)
+
+
 def dedup(df: DataFrame, identity: list[str], order: list[str] | None = None,
           count_column: str | None = None) -> DataFrame:
     """One row per identity (null equals null); the lowest ``order`` survives.
 
     Implemented as a hash aggregate with ``min_by`` so the survivor is chosen
-    map-side first: a hot identity never gathers all its rows in one task.
-    Without an order the survivor is arbitrary.
+    map-side first: a hot identity never gathers all its rows in one task. Rows
+    tied on ``order`` are broken by a hash of the whole row, so the same input
+    always keeps the same survivor and a replayed batch dedups the same way.
     """
     payload = [c for c in df.columns if c not in identity]
     if not order:
-        out = df.dropDuplicates(identity)
         if count_column:
             raise ValueError("counting copies needs an order")
-        return out
-    survivor = F.min_by(F.struct(*[F.col(c) for c in payload]), F.struct(*[F.col(c) for c in order]))
+        return df.dropDuplicates(identity)
+    rank = F.struct(*[F.col(c) for c in order], row_fingerprint(df, df.columns).alias("__h"))
+    survivor = F.min_by(F.struct(*[F.col(c) for c in payload]), rank)
     aggs = [survivor.alias("__s")]
     if count_column:
         aggs.append(F.count(F.lit(1)).alias(count_column))

@@ -31,6 +31,11 @@ def _plan(spark: SparkSession, data: str, group: str, reset: str, cap: int | Non
     )
 
 
+def _frozen(spark: SparkSession, planned: DataFrame) -> DataFrame:
+    """Planned ranges held on the driver (one row per partition), so later commits cannot change them."""
+    return spark.createDataFrame(planned.collect(), planned.schema)
+
+
 def plan_offset_ranges(spark: SparkSession, data: str) -> DataFrame:
     """Unread slice of every declared profile partition for the loader (reset earliest)."""
     return _plan(spark, data, PROFILE_LOADER, EARLIEST, None).select(*RANGE_COLUMNS)
@@ -42,8 +47,8 @@ def plan_offset_ranges_latest(spark: SparkSession, data: str) -> DataFrame:
     Partitions without a usable commit start at the log end and read nothing; their
     log end is committed so the next run does not reset again.
     """
-    planned = _plan(spark, data, PROFILE_AUDIT, LATEST, None).cache()
     offsets = OffsetLog.create(spark, new_folder(spark, "offsets"), load(spark, data, "offset_commits"))
+    planned = _frozen(spark, _plan(spark, data, PROFILE_AUDIT, LATEST, None, offsets.history()))
     reset = planned.where(F.col("committed").isNull() | (F.col("from_offset") != F.col("committed")))
     offsets.commit(PROFILE_AUDIT, reset.select("topic", "partition", "until_offset"))
     return planned.select(*RANGE_COLUMNS)
@@ -66,7 +71,7 @@ def start_from_offsets(spark: SparkSession, data: str) -> DataFrame:
 def commit_and_resume(spark: SparkSession, data: str) -> DataFrame:
     """Two capped runs: the second starts exactly where the first committed."""
     offsets = OffsetLog.create(spark, new_folder(spark, "offsets"), load(spark, data, "offset_commits"))
-    first = _plan(spark, data, PROFILE_LOADER, EARLIEST, SHIPPED_CAP, offsets.history()).cache()
+    first = _frozen(spark, _plan(spark, data, PROFILE_LOADER, EARLIEST, SHIPPED_CAP, offsets.history()))
     offsets.commit(PROFILE_LOADER, first.select("topic", "partition", "until_offset"))
     second = _plan(spark, data, PROFILE_LOADER, EARLIEST, SHIPPED_CAP, offsets.history())
     return first.select("topic", "partition", F.col("from_offset").alias("from_1"),

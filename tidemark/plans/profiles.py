@@ -63,6 +63,8 @@ ACCOUNT_SCHEMA = T.StructType([
 
 # Where a batch row was read from; the lowest position survives deduplication.
 BATCH_ORDER = ["src_partition", "src_offset"]
+# Copies read from the same position are told apart by their group, null first.
+SURVIVOR_ORDER = BATCH_ORDER + ["group_id"]
 LOG_ORDER = ["partition", "offset"]
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tidemark.operators import merge
 from tidemark.operators.partitions import VERSION, live_versions, null_safe_equal
 from tidemark.plans.profiles import (
-    BATCH_ORDER, PROFILE_IDENTITY, PROFILE_KEYS, PROFILE_SCHEMA, first_batch, live_profiles, registered_groups,
+    BATCH_ORDER, PROFILE_IDENTITY, SURVIVOR_ORDER, PROFILE_KEYS, PROFILE_SCHEMA, first_batch, live_profiles, registered_groups,
 )
 from tidemark.sources.tables import load
 
@@ -27,7 +27,7 @@ def _batch_unique(spark: SparkSession, data: str) -> DataFrame:
     """The first batch deduplicated by id, keeping its read position columns."""
     batch = first_batch(spark, data)
     cols = PROFILE_SCHEMA.fieldNames() + BATCH_ORDER
-    return merge.dedup(batch.select(*cols), IDENT, BATCH_ORDER)
+    return merge.dedup(batch.select(*cols), IDENT, SURVIVOR_ORDER)
 
 
 def table_snapshot_scan(spark: SparkSession, data: str) -> DataFrame:
@@ -110,13 +110,13 @@ def dedup_by_identity(spark: SparkSession, data: str) -> DataFrame:
     """One row per (batch, id): the earliest read copy, with the number of copies."""
     rows = load(spark, data, "profile_batches").select(
         "batch_id", "id", "src_partition", "src_offset", "group_id", "amount_payed")
-    return merge.dedup(rows, ["batch_id", "id"], BATCH_ORDER, count_column="n_copies")
+    return merge.dedup(rows, ["batch_id", "id"], SURVIVOR_ORDER, count_column="n_copies")
 
 
 def touched_partitions(spark: SparkSession, data: str) -> DataFrame:
     """Distinct groups each batch touches after deduplication, with surviving row counts."""
     rows = load(spark, data, "profile_batches").select("batch_id", "id", "group_id", *BATCH_ORDER)
-    unique = merge.dedup(rows, ["batch_id", "id"], BATCH_ORDER)
+    unique = merge.dedup(rows, ["batch_id", "id"], SURVIVOR_ORDER)
     return merge.touched_keys(unique, ["batch_id", "group_id"])
 
 

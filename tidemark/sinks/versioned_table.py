@@ -222,7 +222,8 @@ class VersionedTable:
         extra = [c for c in (order or []) if c not in spec.data_columns]
         rows = batch.select(*[F.col(c) for c in spec.data_columns + extra])
         rows = merge.normalise_keys(rows, keys)
-        unique = merge.dedup(rows, ident, order).select(*spec.data_columns)
+        tie_break = [c for c in keys if c not in (order or [])]
+        unique = merge.dedup(rows, ident, (order or []) + tie_break if order else None).select(*spec.data_columns)
         stage = stage or new_folder(self.spark, "stage")
 
         touched_df = merge.touched_keys(unique, keys)
