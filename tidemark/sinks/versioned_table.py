@@ -21,18 +21,21 @@ One writer per table at a time: two concurrent writers would pick the same versi
 
 from __future__ import annotations
 
+import datetime
+import re
 from dataclasses import dataclass, field
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators import merge
-from tidemark.operators.partitions import VERSION, live_rows, null_safe_equal, parse_specs
+from tidemark.operators.partitions import DEFAULT_PARTITION, VERSION, null_safe_equal
 from tidemark.session import new_folder
 
-# Above this many keys, key filters become semi-joins instead of literal predicates.
-MAX_LITERAL_KEYS = 1000
+# Key lists up to this size (known on the driver) are broadcast to the executors.
+MAX_BROADCAST_KEYS = 1_000_000
 # Partition registrations per ALTER TABLE statement.
 DDL_BATCH = 200
 
@@ -118,10 +121,28 @@ class VersionedTable:
         )
         return cls(spark, spec)
 
+    def registrations(self) -> list[dict]:
+        """Registered ``(keys..., partition_version)`` as dicts, typed like the catalog.
+
+        The listing is catalog metadata that the driver already holds, so it is
+        parsed here rather than in a Spark job.
+        """
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.spec.name}").collect()
+        return [parse_spec_text(r[0], self.spec.key_schema) for r in rows]
+
     def registered(self) -> DataFrame:
-        """Registered ``(keys..., partition_version)`` rows, parsed with the catalog types."""
-        listing = self.spark.sql(f"SHOW PARTITIONS {self.spec.name}")
-        return parse_specs(listing, self.spec.key_schema, spec_column="partition")
+        """Registered ``(keys..., partition_version)`` rows as a DataFrame."""
+        schema = T.StructType(list(self.spec.key_schema.fields) + [T.StructField(VERSION, T.IntegerType())])
+        cols = self.spec.key_columns + [VERSION]
+        return self.spark.createDataFrame([tuple(r[c] for c in cols) for r in self.registrations()], schema)
+
+    def live_versions(self) -> dict[tuple, int]:
+        """The highest registered version of every key."""
+        best: dict[tuple, int] = {}
+        for r in self.registrations():
+            k = tuple(r[c] for c in self.spec.key_columns)
+            best[k] = max(best.get(k, r[VERSION]), r[VERSION])
+        return best
 
     def _partition_clause(self, row: dict) -> str:
         terms = [f"{_quote(c)}={_sql_literal(row[c], self.spec.schema[c].dataType)}" for c in self.spec.key_columns]
@@ -137,6 +158,8 @@ class VersionedTable:
 
     def unregister(self, rows: list[dict]) -> None:
         """Unregister versions; their files stay on disk."""
+        if not rows:
+            return
         for i in range(0, len(rows), DDL_BATCH):
             clauses = ", ".join(self._partition_clause(r) for r in rows[i:i + DDL_BATCH])
             self.spark.sql(f"ALTER TABLE {self.spec.name} DROP IF EXISTS {clauses}")
@@ -149,14 +172,10 @@ class VersionedTable:
         Repairing twice changes nothing; no file is deleted.
         """
         keys = self.spec.key_columns
-        reg = [r.asDict() for r in self.registered().collect()]
-        best: dict[tuple, int] = {}
-        for r in reg:
-            k = tuple(r[c] for c in keys)
-            best[k] = max(best.get(k, r[VERSION]), r[VERSION])
+        reg = self.registrations()
+        best = self.live_versions()
         lower = [r for r in reg if r[VERSION] < best[tuple(r[c] for c in keys)]]
-        if lower:
-            self.unregister(lower)
+        self.unregister(lower)
         counts: dict[tuple, int] = {}
         for r in lower:
             k = tuple(r[c] for c in keys)
@@ -169,26 +188,31 @@ class VersionedTable:
         """Rows of every *registered* version, read with the catalog schema."""
         return self.spark.table(self.spec.name)
 
-    def live(self, keys: list[dict] | None = None) -> DataFrame:
+    def _versions_frame(self, versions: dict[tuple, int]) -> DataFrame:
+        schema = T.StructType(list(self.spec.key_schema.fields) + [T.StructField("live_version", T.IntegerType())])
+        frame = self.spark.createDataFrame([k + (v,) for k, v in versions.items()], schema)
+        return F.broadcast(frame) if len(versions) <= MAX_BROADCAST_KEYS else frame
+
+    def live(self, keys: list[dict] | None = None, versions: dict[tuple, int] | None = None) -> DataFrame:
         """The live rows: the highest registered version of each key.
 
-        With ``keys``, only those keys are read; the key predicate prunes folders.
+        With ``keys`` only those keys are read. Literal predicates on every key
+        column and on the version prune folders before any file is opened; an
+        exact null-safe semi-join against the (key, live version) list follows.
         """
-        stored = self.stored()
-        registered = self.registered()
-        if keys is not None:
-            stored = self._restrict(stored, keys)
-            registered = self._restrict(registered, keys)
-        return live_rows(stored, registered, self.spec.key_columns)
-
-    def _restrict(self, df: DataFrame, keys: list[dict]) -> DataFrame:
         cols = self.spec.key_columns
-        if not keys:
-            return df.where(F.lit(False))
-        if len(keys) <= MAX_LITERAL_KEYS:
-            return df.where(key_predicate(keys, cols))
-        frame = self.spark.createDataFrame([tuple(k[c] for c in cols) for k in keys], self.spec.key_schema)
-        return df.join(F.broadcast(frame), null_safe_equal(df, frame, cols), "left_semi")
+        versions = dict(versions if versions is not None else self.live_versions())
+        if keys is not None:
+            wanted = {tuple(k[c] for c in cols) for k in keys}
+            versions = {k: v for k, v in versions.items() if k in wanted}
+        stored = self.stored()
+        if not versions:
+            return stored.where(F.lit(False))
+        pruned = stored.where(_column_predicate([dict(zip(cols, k)) for k in versions], cols)
+                              & F.col(VERSION).isin(sorted(set(versions.values()))))
+        frame = self._versions_frame(versions)
+        cond = null_safe_equal(pruned, frame, cols) & (pruned[VERSION] == frame["live_version"])
+        return pruned.join(frame, cond, "left_semi")
 
     # ------------------------------------------------------------------ writes
 
@@ -215,47 +239,55 @@ class VersionedTable:
         """Merge ``batch`` insert-only; see the module docstring for the steps.
 
         ``order`` names the columns whose lowest value picks the surviving copy of
-        an identity (for example the log partition and offset it was read from).
+        an identity (for example the log partition and offset it was read from);
+        copies at the same position are told apart by their key, then by content.
         """
         spec = self.spec
         keys, ident = spec.key_columns, spec.identity
+        spark = self.spark
+        stage = stage or new_folder(spark, "stage")
         extra = [c for c in (order or []) if c not in spec.data_columns]
-        rows = batch.select(*[F.col(c) for c in spec.data_columns + extra])
-        rows = merge.normalise_keys(rows, keys)
-        tie_break = [c for c in keys if c not in (order or [])]
-        unique = merge.dedup(rows, ident, (order or []) + tie_break if order else None).select(*spec.data_columns)
-        stage = stage or new_folder(self.spark, "stage")
-
-        touched_df = merge.touched_keys(unique, keys)
-        touched = [r.asDict() for r in touched_df.collect()]
+        rows = merge.normalise_keys(batch.select(*[F.col(c) for c in spec.data_columns + extra]), keys)
+        ranking = (order or []) + [c for c in keys if c not in (order or [])] if order else None
+        unique = merge.dedup(rows, ident, ranking).select(*spec.data_columns)
+        unique.write.mode("overwrite").parquet(f"{stage}/unique")
+        unique = spark.read.schema(spec.schema).parquet(f"{stage}/unique")
+
+        touched = [r.asDict() for r in merge.touched_keys(unique, keys).collect()]
         result = SaveResult(touched=touched, n_unique=sum(t["n_rows"] for t in touched))
         if not touched:
             return result
-        live = self.live(keys=[{c: t[c] for c in keys} for t in touched])
+        versions = self.live_versions()
+        live = self.live(keys=touched, versions=versions)
         fresh = merge.new_rows(unique, live, keys, ident)
         fresh.write.mode("overwrite").parquet(f"{stage}/new_rows")
-        fresh = self.spark.read.schema(spec.schema).parquet(f"{stage}/new_rows")
+        fresh = spark.read.schema(spec.schema).parquet(f"{stage}/new_rows")
 
-        registered = self.registered()
-        dirty = [r.asDict() for r in merge.dirty_keys(fresh, live, registered, keys).collect()]
+        gains = [r.asDict() for r in fresh.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_new")).collect()]
+        if not gains:
+            return result
+        existing = [{c: g[c] for c in keys} for g in gains if tuple(g[c] for c in keys) in versions]
+        carried = self.live(keys=existing, versions=versions)
+        sizes = {tuple(r[c] for c in keys): r["n"] for r in
+                 carried.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).collect()}
+        dirty = []
+        for g in gains:
+            k = tuple(g[c] for c in keys)
+            live_version = versions.get(k, 0)
+            dirty.append({c: g[c] for c in keys} | {"live_version": live_version, "new_version": live_version + 1,
+                                                    "n_new": g["n_new"], "n_live": sizes.get(k, 0)})
         result.n_new = sum(d["n_new"] for d in dirty)
         result.written = dirty
-        if not dirty:
-            return result
 
-        dirty_df = self.spark.createDataFrame(
-            [tuple(d[c] for c in keys) + (d["new_version"],) for d in dirty],
-            T.StructType(list(spec.key_schema.fields) + [T.StructField("new_version", T.IntegerType())]),
-        )
-        carried = self._restrict(live, [{c: d[c] for c in keys} for d in dirty if d["live_version"] > 0])
-        content = merge.merged_content(fresh, carried, F.broadcast(dirty_df), keys)
-        content.write.mode("overwrite").parquet(f"{stage}/content")
-        self.write_versions(self.spark.read.schema(spec.full_schema).parquet(f"{stage}/content"))
+        targets = self._versions_frame({tuple(d[c] for c in keys): d["new_version"] for d in dirty}) \
+            .withColumnRenamed("live_version", "new_version")
+        content = merge.merged_content(fresh, carried.drop(VERSION), targets, keys)
+        self.write_versions(content)
 
         self.register([{c: d[c] for c in keys} | {VERSION: d["new_version"]} for d in dirty])
-        reg = [r.asDict() for r in self._restrict(self.registered(), dirty).collect()]
         top = {tuple(d[c] for c in keys): d["new_version"] for d in dirty}
-        self.unregister([r for r in reg if r[VERSION] < top[tuple(r[c] for c in keys)]])
+        self.unregister([r for r in self.registrations()
+                         if tuple(r[c] for c in keys) in top and r[VERSION] < top[tuple(r[c] for c in keys)]])
         return result
 
     # ------------------------------------------------------------------ restore
@@ -274,11 +306,56 @@ class VersionedTable:
         rows = files.select(*spec.data_columns, F.col(VERSION).cast("int").alias(VERSION))
         table.write_versions(rows)
         cls.create(spark, spec)
-        listed = [r.asDict() for r in parse_specs(registrations, spec.key_schema, spec_column).collect()]
+        listed = [parse_spec_text(r[0], spec.key_schema)
+                  for r in registrations.select(spec_column).distinct().collect()]
         table.register(listed)
         return table
 
 
+def parse_spec_text(spec: str, keys: T.StructType) -> dict:
+    """Typed ``{key: value, partition_version: n}`` from ``k=v/.../partition_version=n``."""
+    values = {}
+    for part in spec.split("/"):
+        name, _, raw = part.partition("=")
+        values[unescape_path_name(name)] = None if raw == DEFAULT_PARTITION else unescape_path_name(raw)
+    out = {f.name: _typed(values.get(f.name), f.dataType) for f in keys.fields}
+    out[VERSION] = int(values[VERSION])
+    return out
+
+
+def unescape_path_name(text: str) -> str:
+    """Undo Hive path escaping of one folder name component."""
+    return re.sub(r"%([0-9A-Fa-f]{2})", lambda m: chr(int(m.group(1), 16)), text)
+
+
+def _typed(value: str | None, data_type: T.DataType):
+    if value is None:
+        return None
+    if isinstance(data_type, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+        return int(value)
+    if isinstance(data_type, T.BooleanType):
+        return value.lower() == "true"
+    if isinstance(data_type, T.DateType):
+        return datetime.date.fromisoformat(value)
+    if isinstance(data_type, T.DecimalType):
+        return Decimal(value)
+    if isinstance(data_type, (T.FloatType, T.DoubleType)):
+        return float(value)
+    return value
+
+
+def _column_predicate(keys: list[dict], columns: list[str]) -> Column:
+    """Per key column, ``IN (values) OR IS NULL``: a superset of the keys that prunes folders."""
+    cond = None
+    for c in columns:
+        values = sorted({k[c] for k in keys if k[c] is not None})
+        term = F.col(c).isin(values) if values else F.lit(False)
+        if any(k[c] is None for k in keys):
+            term = term | F.col(c).isNull()
+        cond = term if cond is None else cond & term
+    return cond
+
+
 def key_predicate(keys: list[dict], columns: list[str]) -> Column:
     """``(k1 <=> v1 AND k2 <=> v2) OR ...`` over literal key values."""
     if len(columns) == 1:
