@@ -119,3 +119,24 @@ def test_empty_batch_is_a_no_op(spark):
     result = t.save(spark.createDataFrame([], SCHEMA), order=["pos"])
     assert result.touched == [] and result.written == []
     assert t.registrations() == []
+
+
+def test_large_keys_are_written_as_several_sorted_files(spark):
+    schema = SCHEMA
+    spec = TableSpec(name=unique_name("t"), location=new_folder(spark, "t"), schema=schema,
+                     key_columns=["group_id"], identity=["id"], sort_columns=["id"], max_rows_per_file=10)
+    t = VersionedTable.create(spark, spec)
+    hot = [(i, Decimal("1.00"), i, 7) for i in range(45)] + [(100, Decimal("1.00"), 100, 8)]
+    t.save(batch(spark, hot), order=["pos"])
+    files = spark.read.schema(spec.full_schema).parquet(spec.location) \
+        .select("id", "group_id", F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("i")) \
+        .collect()
+    per_group = {}
+    for r in files:
+        per_group.setdefault(r.group_id, set()).add(r.f)
+    assert len(per_group[8]) == 1
+    assert 1 < len(per_group[7]) <= 5
+    for f in per_group[7]:
+        ids = [r.id for r in sorted((r for r in files if r.f == f), key=lambda r: r.i)]
+        assert ids == sorted(ids)
+    assert sorted(r.id for r in t.live().collect()) == sorted(i for i, *_ in hot)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions import avro
+from tidemark.operators.sequence import global_positions
 
 cloudpickle.register_pickle_by_value(avro)
 
@@ -34,7 +35,8 @@ def _canonical(df: DataFrame) -> DataFrame:
 def encode_values(rows: DataFrame, schema_json: str, schema_id: int) -> DataFrame:
     """Frame and encode every row; the writer's fields are matched by lower-cased name.
 
-    ``rows`` must carry a ``__rank`` column that is passed through.
+    Columns the writer schema lacks are ignored. ``rows`` must carry a ``__rank``
+    column, which is passed through.
     """
     payload = _canonical(rows)
     header = bytes([0]) + int(schema_id).to_bytes(4, "big", signed=True)
@@ -57,36 +59,14 @@ def encode_messages(rows: DataFrame, schema_json: str, schema_id: int, topic: st
                     order: list[str], first_offset: int = 0) -> DataFrame:
     """A log frame of the rows encoded as messages with contiguous offsets in ``order``.
 
-    The offset is a global row number over ``order``; ``zipWithIndex``-style
-    numbering is done by Spark's range-partitioned sort, not on one task.
+    Offsets are global positions in ``order`` computed from a range-partitioned
+    sort, so no single task sees all rows; encoding runs in Arrow batches.
     """
-    ranked = rows.withColumn("__rank", F.monotonically_increasing_id())
-    ordered = ranked.select("__rank", *order)
-    positions = _dense_positions(ordered, order)
-    values = encode_values(ranked.drop(*[c for c in order if c not in rows.columns]), schema_json, schema_id)
-    out = values.join(positions, "__rank")
-    return out.select(
+    placed = global_positions(rows, order, out="__rank")
+    values = encode_values(placed, schema_json, schema_id)
+    return values.select(
         F.lit(topic).alias("topic"), F.lit(partition).cast("int").alias("partition"),
-        (F.col("__pos") + F.lit(first_offset)).cast("long").alias("offset"),
+        (F.col("__rank") - 1 + F.lit(first_offset)).cast("long").alias("offset"),
         F.lit(None).cast("binary").alias("key"), F.col("value"),
         F.current_timestamp().alias("log_time"),
     )
-
-
-def _dense_positions(df: DataFrame, order: list[str]) -> DataFrame:
-    """0-based position of every row in ``order`` (ties broken by ``__rank``).
-
-    Sorted with a range shuffle; per-partition counts are combined into offsets so
-    no single task sees all rows.
-    """
-    sorted_rows = df.repartitionByRange(*order, "__rank").sortWithinPartitions(*order, "__rank")
-    with_pid = sorted_rows.withColumn("__pid", F.spark_partition_id())
-    from pyspark.sql import Window
-
-    sizes = with_pid.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start"))
-    inside = Window.partitionBy("__pid").orderBy(*order, "__rank")
-    local = with_pid.withColumn("__local", F.row_number().over(inside) - 1)
-    return local.join(F.broadcast(starts), "__pid").select(
-        "__rank", (F.col("__start") + F.col("__local")).alias("__pos"))

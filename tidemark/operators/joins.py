@@ -19,6 +19,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+def freeze_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """Evaluate a small frame once and hold it as a local relation.
+
+    Returns ``(frame, True)`` when ``df`` has at most ``max_rows`` rows (the frame
+    is then safe to broadcast and will not be recomputed), else ``(df, False)``.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df, False
+    return df.sparkSession.createDataFrame(rows, df.schema), True
+
+
 def count_in_ranges(log: DataFrame, frame: DataFrame, key: list[str], lower: str,
                     upper: str | None = None, out: str = "n_messages") -> DataFrame:
     """Add to ``frame`` the number of log messages of its partition within its range.
@@ -26,8 +38,9 @@ def count_in_ranges(log: DataFrame, frame: DataFrame, key: list[str], lower: str
     A message counts when ``frame[lower] <= offset`` (and ``offset < frame[upper]``).
     The log side is only filtered and aggregated map-side, never shuffled by key.
     """
-    f = broadcast_if_small(frame.select(*key, "topic", "partition", lower, *([upper] if upper else []))
-                           .distinct()).alias("f")
+    frame, small = freeze_if_small(frame)
+    bounds = frame.select(*key, "topic", "partition", lower, *([upper] if upper else [])).distinct()
+    f = (F.broadcast(bounds) if small else bounds).alias("f")
     m = log.select("topic", "partition", "offset").alias("m")
     cond: Column = ((F.col("m.topic") == F.col("f.topic")) & (F.col("m.partition") == F.col("f.partition"))
                     & (F.col("m.offset") >= F.col(f"f.{lower}")))

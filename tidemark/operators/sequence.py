@@ -61,3 +61,25 @@ def offset_gaps(df: DataFrame, group: list[str], offset: str = "offset",
         F.greatest(F.max("widest"), F.coalesce(F.max(F.when(F.col("__edge") > 0, F.col("__edge"))), F.lit(0)))
         .cast("long").alias("largest_gap"),
     ).withColumn("n_missing", F.col("last_offset") - F.col("first_offset") + 1 - F.col("n_messages"))
+
+
+def global_positions(df: DataFrame, order: list, out: str = "pos", partitions: int | None = None) -> DataFrame:
+    """Add the 1-based position of every row in a total order, without a single-task sort.
+
+    Rows are range-partitioned on ``order`` and sorted within each partition; the
+    row id Spark assigns then encodes (partition, index in partition). Per-partition
+    counts (one row per partition) give each partition's starting position.
+    Rows tied on ``order`` get consecutive positions in any order.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sorted_rows = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    tagged = sorted_rows.withColumn("__rid", F.monotonically_increasing_id()) \
+        .withColumn("__part", F.shiftright(F.col("__rid"), 33)) \
+        .withColumn("__local", F.col("__rid").bitwiseAND(F.lit((1 << 33) - 1)))
+    sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start"))
+    return tagged.join(F.broadcast(starts), "__part") \
+        .withColumn(out, (F.col("__start") + F.col("__local") + 1).cast("long")) \
+        .drop("__rid", "__part", "__local", "__start")

@@ -8,12 +8,14 @@ anti join, dirty keys, merged content) without writing anything.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators import merge
 from tidemark.operators.partitions import VERSION, live_versions, null_safe_equal
+from tidemark.operators.joins import broadcast_if_small
+from tidemark.operators.sequence import global_positions
 from tidemark.plans.profiles import (
     BATCH_ORDER, PROFILE_IDENTITY, SURVIVOR_ORDER, PROFILE_KEYS, PROFILE_SCHEMA, first_batch, live_profiles, registered_groups,
 )
@@ -42,9 +44,10 @@ def table_snapshot_filtered(spark: SparkSession, data: str) -> DataFrame:
     predicate; the rank is a global sort, as a reader checking a load would do.
     """
     live = live_profiles(spark, data).where((F.col("group_id") == 7) & (F.col("amount_payed") > 100))
-    w = Window.orderBy(F.col("id").asc_nulls_first(), F.col("amount_payed").asc())
-    return live.select(F.row_number().over(w).cast("long").alias("pos"), "id", "group_id",
-                       F.col(VERSION).cast("int").alias(VERSION), "amount_payed")
+    ranked = global_positions(live.select("id", "group_id", F.col(VERSION).cast("int").alias(VERSION),
+                                          "amount_payed"),
+                              [F.col("id").asc_nulls_first(), F.col("amount_payed").asc()])
+    return ranked.select("pos", "id", "group_id", VERSION, "amount_payed")
 
 
 def live_table_summary(spark: SparkSession, data: str) -> DataFrame:
@@ -102,7 +105,7 @@ def filter_partition_keys(spark: SparkSession, data: str) -> DataFrame:
     keys = registered_groups(spark, data).select("group_id").distinct() \
         .unionByName(spark.range(1).select(F.lit(None).cast("int").alias("group_id"))).distinct()
     rows = load(spark, data, "profile_batches")
-    kept = rows.join(F.broadcast(keys), null_safe_equal(rows, keys, KEYS), "left_semi")
+    kept = rows.join(broadcast_if_small(keys), null_safe_equal(rows, keys, KEYS), "left_semi")
     return kept.select("batch_id", "src_partition", "src_offset", "id", "group_id")
 
 

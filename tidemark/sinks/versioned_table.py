@@ -55,8 +55,15 @@ class TableSpec:
     identity: list[str]
     sort_columns: list[str] = field(default_factory=list)
     files_per_partition: int = 1
+    max_rows_per_file: int | None = 5_000_000
     file_format: str = "parquet"
 
+    def files_for(self, n_rows: int) -> int:
+        """Files for a version of ``n_rows`` rows: the configured count, more for very large keys."""
+        if not self.max_rows_per_file:
+            return self.files_per_partition
+        return max(self.files_per_partition, -(-int(n_rows) // self.max_rows_per_file))
+
     @property
     def data_columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
@@ -216,18 +223,34 @@ class VersionedTable:
 
     # ------------------------------------------------------------------ writes
 
-    def write_versions(self, content: DataFrame) -> None:
+    def write_versions(self, content: DataFrame, file_counts: dict[tuple, int] | None = None) -> None:
         """Write rows carrying ``partition_version`` into their version folders.
 
-        Each written folder is replaced whole (dynamic partition overwrite); at most
-        ``files_per_partition`` files per folder, each sorted by the sort columns.
+        Each written folder is replaced whole (dynamic partition overwrite). A
+        folder gets ``files_per_partition`` files, or ``file_counts[(keys...,
+        version)]`` when given; rows are spread over a folder's files by a hash of
+        the identity, so a hot key is written by several tasks, and each file is
+        sorted by the sort columns.
         """
         spec = self.spec
         parts = spec.key_columns + [VERSION]
         rows = content.select(*spec.data_columns, F.col(VERSION).cast("int").alias(VERSION))
-        if spec.files_per_partition > 1:
-            bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spec.identity]), F.lit(spec.files_per_partition))
-            rows = rows.repartition(*[F.col(c) for c in parts], bucket)
+        ident_hash = F.xxhash64(*[F.col(c) for c in spec.identity])
+        several = {k: n for k, n in (file_counts or {}).items() if n > 1}
+        if several:
+            schema = T.StructType(list(spec.key_schema.fields) + [T.StructField(VERSION, T.IntegerType()),
+                                                                   T.StructField("__files", T.IntegerType())])
+            counts = self.spark.createDataFrame([k + (n,) for k, n in several.items()], schema)
+            counts = F.broadcast(counts) if len(several) <= MAX_BROADCAST_KEYS else counts
+            joined = rows.join(counts, null_safe_equal(rows, counts, spec.key_columns)
+                               & (rows[VERSION] == counts[VERSION]), "left")
+            rows = joined.select(*[rows[c] for c in rows.columns],
+                                 F.coalesce(counts["__files"], F.lit(spec.files_per_partition)).alias("__files"))
+            tasks = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), sum(several.values()))
+            rows = rows.repartition(tasks, *[F.col(c) for c in parts], F.pmod(ident_hash, F.col("__files"))) \
+                .drop("__files")
+        elif spec.files_per_partition > 1:
+            rows = rows.repartition(*[F.col(c) for c in parts], F.pmod(ident_hash, F.lit(spec.files_per_partition)))
         else:
             rows = rows.repartition(*[F.col(c) for c in parts])
         rows = rows.sortWithinPartitions(*parts, *spec.sort_columns)
@@ -282,7 +305,9 @@ class VersionedTable:
         targets = self._versions_frame({tuple(d[c] for c in keys): d["new_version"] for d in dirty}) \
             .withColumnRenamed("live_version", "new_version")
         content = merge.merged_content(fresh, carried.drop(VERSION), targets, keys)
-        self.write_versions(content)
+        files = {tuple(d[c] for c in keys) + (d["new_version"],): spec.files_for(d["n_live"] + d["n_new"])
+                 for d in dirty}
+        self.write_versions(content, files)
 
         self.register([{c: d[c] for c in keys} | {VERSION: d["new_version"]} for d in dirty])
         top = {tuple(d[c] for c in keys): d["new_version"] for d in dirty}
@@ -304,7 +329,9 @@ class VersionedTable:
         """
         table = cls(spark, spec)
         rows = files.select(*spec.data_columns, F.col(VERSION).cast("int").alias(VERSION))
-        table.write_versions(rows)
+        sizes = rows.groupBy(*spec.key_columns, VERSION).agg(F.count(F.lit(1)).alias("n")).collect()
+        counts = {tuple(r[c] for c in spec.key_columns) + (r[VERSION],): spec.files_for(r["n"]) for r in sizes}
+        table.write_versions(rows, counts)
         cls.create(spark, spec)
         listed = [parse_spec_text(r[0], spec.key_schema)
                   for r in registrations.select(spec_column).distinct().collect()]
