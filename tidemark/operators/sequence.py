@@ -19,17 +19,21 @@ def _chunk(offset: str, chunk: int):
 
 
 def rank_by_offset(df: DataFrame, group: list[str], offset: str = "offset",
-                   chunk: int = DEFAULT_CHUNK, rank: str = "rank") -> DataFrame:
+                   chunk: int = DEFAULT_CHUNK, rank: str = "rank", first: str | None = None) -> DataFrame:
     """Add the 1-based rank of each row within ``group`` by ``offset``.
 
     Offsets must be unique within a group. The rank is the number of rows in
-    earlier chunks of the group plus the row number inside the row's own chunk.
+    earlier chunks of the group plus the row number inside the row's own chunk;
+    rows are only ever joined on (group, chunk), so a huge group is spread over
+    many tasks. With ``first``, also add the group's lowest offset.
     """
     rows = df.withColumn("__chunk", _chunk(offset, chunk))
-    sizes = rows.groupBy(*group, "__chunk").agg(F.count(F.lit(1)).alias("__n"))
+    sizes = rows.groupBy(*group, "__chunk").agg(F.count(F.lit(1)).alias("__n"), F.min(offset).alias("__lo"))
     before = Window.partitionBy(*group).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*group)
+    extra = [F.min("__lo").over(whole).alias(first)] if first else []
     prefix = sizes.select(*group, "__chunk",
-                          F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"))
+                          F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"), *extra)
     inside = Window.partitionBy(*group, "__chunk").orderBy(offset)
     ranked = rows.withColumn("__local", F.row_number().over(inside))
     joined = ranked.join(prefix, [*group, "__chunk"], "inner")

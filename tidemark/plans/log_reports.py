@@ -71,18 +71,21 @@ def schema_usage(spark: SparkSession, data: str) -> DataFrame:
 def duplicate_messages_report(spark: SparkSession, data: str) -> DataFrame:
     """Producer retries: messages repeating the key and value bytes of an earlier one.
 
-    Copies are grouped by exact bytes within a partition (a null key equals a null
-    key). A group of copies may be huge, so ranks are computed in offset chunks.
+    Copies are grouped within a partition by a SHA-256 fingerprint of the key
+    bytes (a null key is its own value) and of the value bytes, so the log is
+    read once and only 64-byte fingerprints are shuffled. The fingerprints are
+    staged, and ranks are computed in offset chunks, so even a group of copies
+    holding a third of the log is spread over many tasks.
     """
     log = load(spark, data, "profile_log").where(F.col("value").isNotNull())
-    rows = log.select("topic", "partition", "offset",
-                      F.coalesce(F.concat(F.lit(b"\x01"), F.col("key")), F.lit(b"\x00")).alias("__key"),
-                      "value")
-    group = ["topic", "partition", "__key", "value"]
-    firsts = rows.groupBy(*group).agg(F.min("offset").alias("first_offset"), F.count(F.lit(1)).alias("__copies"))
-    repeated = rows.join(firsts.where(F.col("__copies") > 1), group, "left_semi")
-    ranked = rank_by_offset(repeated, group)
-    return ranked.where(F.col("rank") > 1).join(firsts, group).select(
+    key = F.coalesce(F.concat(F.lit(b"\x01"), F.col("key")), F.lit(b"\x00"))
+    prints = log.select("topic", "partition", "offset",
+                        F.sha2(key, 256).alias("__key"), F.sha2(F.col("value"), 256).alias("__value"))
+    stage = new_folder(spark, "fingerprints")
+    prints.write.parquet(stage)
+    staged = spark.read.parquet(stage)
+    ranked = rank_by_offset(staged, ["topic", "partition", "__key", "__value"], first="first_offset")
+    return ranked.where(F.col("rank") > 1).select(
         "topic", "partition", "offset", "first_offset", (F.col("rank") - 1).alias("copies_before"))
 
 
