@@ -31,6 +31,18 @@ def _nullable(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
 
 
+def spread(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_tasks`` tasks when its scan yields fewer.
+
+    Python work is spread over every core even when the input is a few large row
+    groups; an input that already has enough splits is left as it is (no shuffle).
+    """
+    tasks = min_tasks or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < tasks:
+        return df.repartition(tasks)
+    return df
+
+
 def decode_messages(log: DataFrame, registry: SchemaRegistry, target: T.StructType,
                     keep: list[str] | None = None) -> DataFrame:
     """Decode every message of ``log`` onto the columns of ``target``.
@@ -95,7 +107,7 @@ def decode_messages(log: DataFrame, registry: SchemaRegistry, target: T.StructTy
                 arrays.append(pa.array(columns[name], type=arrow_out.field(name).type))
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_out)
 
-    return frames.mapInArrow(decode_batches, out_schema)
+    return spread(frames).mapInArrow(decode_batches, out_schema)
 
 
 def valid_rows(decoded: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions import avro
+from tidemark.operators.decode import spread
 from tidemark.operators.sequence import global_positions
 
 cloudpickle.register_pickle_by_value(avro)
@@ -52,7 +53,7 @@ def encode_values(rows: DataFrame, schema_json: str, schema_id: int) -> DataFram
             yield pa.RecordBatch.from_arrays([batch.column("__rank"), pa.array(values, pa.binary())],
                                              names=["__rank", "value"])
 
-    return payload.mapInArrow(encode_batches, ENCODED)
+    return spread(payload).mapInArrow(encode_batches, ENCODED)
 
 
 def encode_messages(rows: DataFrame, schema_json: str, schema_id: int, topic: str, partition: int,

@@ -60,11 +60,20 @@ def cap_offset_ranges(spark: SparkSession, data: str) -> DataFrame:
 
 
 def start_from_offsets(spark: SparkSession, data: str) -> DataFrame:
-    """Ranges of every replay request: listed partitions only, from the requested offset."""
+    """Ranges of every replay request: listed partitions only, from the requested offset.
+
+    Each request's listed partitions are committed for its group at the end of
+    the range read; partitions a request does not list keep their positions.
+    """
     log = load(spark, data, "profile_log")
-    requests = load(spark, data, "replay_requests").select("request_id", "topic", "partition", "start_offset")
-    planned = plan_from_requests(log, requests)
+    requests = load(spark, data, "replay_requests").select(
+        "request_id", "consumer_group", "topic", "partition", "start_offset")
+    planned = _frozen(spark, plan_from_requests(log, requests))
     counted = count_in_ranges(log, planned, ["request_id"], "from_offset", "until_offset")
+    offsets = OffsetLog.create(spark, new_folder(spark, "offsets"), load(spark, data, "offset_commits"))
+    for r in planned.select("request_id", "consumer_group").distinct().orderBy("request_id").collect():
+        listed = planned.where((F.col("request_id") == r.request_id)).select("topic", "partition", "until_offset")
+        offsets.commit(r.consumer_group, listed)
     return counted.select("request_id", "topic", "partition", "from_offset", "until_offset", "n_messages")
 
 

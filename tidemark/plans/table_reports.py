@@ -171,7 +171,9 @@ def _same(a, b, data_type: T.DataType):
 def changed_payload_discarded(spark: SparkSession, data: str) -> DataFrame:
     """Batch rows dropped because their (group, id) is stored with a different payload."""
     unique = _batch_unique(spark, data).where(F.col("id").isNotNull()).alias("b")
-    live = live_profiles(spark, data).alias("l")
+    stored = live_profiles(spark, data)
+    fingerprint = merge.row_fingerprint(stored, PROFILE_SCHEMA.fieldNames())
+    live = stored.withColumn("__h", fingerprint).dropDuplicates(["group_id", "id", "__h"]).alias("l")
     matched = unique.join(live, null_safe_equal(unique, live, KEYS + IDENT), "inner")
     payload = [f for f in PROFILE_SCHEMA.fields if f.name not in KEYS + IDENT]
     diffs = [F.when(_same(F.col(f"b.{f.name}"), F.col(f"l.{f.name}"), f.dataType), 0).otherwise(1)
@@ -179,7 +181,9 @@ def changed_payload_discarded(spark: SparkSession, data: str) -> DataFrame:
     n = diffs[0]
     for d in diffs[1:]:
         n = n + d
-    return matched.select(F.col("b.id").alias("id"), F.col("b.group_id").alias("group_id"),
-                          F.col("b.src_partition").alias("src_partition"),
-                          F.col("b.src_offset").alias("src_offset"), n.cast("int").alias("n_diff_columns")) \
-        .where(F.col("n_diff_columns") > 0)
+    per_copy = matched.select(F.col("b.id").alias("id"), F.col("b.group_id").alias("group_id"),
+                              F.col("b.src_partition").alias("src_partition"),
+                              F.col("b.src_offset").alias("src_offset"), n.cast("int").alias("n_diff"))
+    # A row is discarded as changed only when it differs from every stored copy of its identity.
+    return per_copy.groupBy("id", "group_id", "src_partition", "src_offset") \
+        .agg(F.min("n_diff").alias("n_diff_columns")).where(F.col("n_diff_columns") > 0)
