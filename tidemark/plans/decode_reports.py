@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.decode import decode_messages, valid_rows
-from tidemark.operators.encode import encode_messages
+from tidemark.operators.encode import encodable, encode_messages
 from tidemark.plans.profiles import (
     ACCOUNT_SCHEMA, ACCOUNT_TOPIC, PROFILE_SCHEMA, PROFILE_TOPIC, live_profiles,
 )
@@ -136,7 +136,9 @@ REPUBLISH_SCHEMA_ID = 101
 def log_append(spark: SparkSession, data: str) -> DataFrame:
     """Publish the first decoded batch as framed Avro messages on a new log table.
 
-    Rows lacking id or group_id go to a reject folder. The rest are encoded with
+    Rows lacking id or group_id, or holding values writer schema 101 cannot
+    represent (a null where it allows none, an unknown enum symbol), go to a
+    reject folder. The rest are encoded with
     writer schema 101 and appended to partition 0 of ``profile-republish`` with
     contiguous offsets in ascending (src_partition, src_offset) order.
     """
@@ -144,10 +146,11 @@ def log_append(spark: SparkSession, data: str) -> DataFrame:
 
     registry = SchemaRegistry.from_table(load(spark, data, "schema_registry"))
     batch = first_batch(spark, data)
-    ok = F.col("id").isNotNull() & F.col("group_id").isNotNull()
+    writer = registry.schemas[REPUBLISH_SCHEMA_ID]
+    ok = F.col("id").isNotNull() & F.col("group_id").isNotNull() & encodable(batch, writer)
     root = new_folder(spark, "republish")
     batch.where(~ok).write.mode("overwrite").parquet(f"{root}/rejects")
-    messages = encode_messages(batch.where(ok), registry.schemas[REPUBLISH_SCHEMA_ID], REPUBLISH_SCHEMA_ID,
+    messages = encode_messages(batch.where(ok), writer, REPUBLISH_SCHEMA_ID,
                                REPUBLISH_TOPIC, 0, order=["src_partition", "src_offset"])
     messages.write.mode("overwrite").parquet(f"{root}/log")
     return spark.read.parquet(f"{root}/log").select("topic", "partition", "offset", "key", "value")
