@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tidemark.functions import framing
@@ -57,7 +60,9 @@ def test_rebuild_counts_each_identity_once(spark, sf001):
         assert r.n_rows in (r.n_distinct_ids, r.n_distinct_ids + 1)
 
 
-def test_log_append_round_trips_through_the_decoder(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_log_append_round_trips_through_the_decoder(spark, data_root, folder):
+    sf001 = os.path.join(data_root, folder)
     appended = decode_reports.log_append(spark, sf001)
     offsets = sorted(r.offset for r in appended.select("offset").collect())
     assert offsets == list(range(len(offsets)))
@@ -68,7 +73,11 @@ def test_log_append_round_trips_through_the_decoder(spark, sf001):
     registry = SchemaRegistry.from_table(load(spark, sf001, "schema_registry"))
     log = appended.withColumn("log_time", F.current_timestamp())
     back = valid_rows(decode_messages(log, registry, PROFILE_SCHEMA)).select(*PROFILE_SCHEMA.fieldNames())
-    source = first_batch(spark, sf001).where(F.col("id").isNotNull() & F.col("group_id").isNotNull()) \
+    from tidemark.operators.encode import encodable
+
+    batch = first_batch(spark, sf001)
+    writer = registry.schemas[decode_reports.REPUBLISH_SCHEMA_ID]
+    source = batch.where(F.col("id").isNotNull() & F.col("group_id").isNotNull() & encodable(batch, writer)) \
         .select(*PROFILE_SCHEMA.fieldNames())
     flat = [F.col(c) for c in PROFILE_SCHEMA.fieldNames() if c != "preferences"] + \
         [F.array_sort(F.map_entries("preferences")).alias("preferences")]
