@@ -286,19 +286,20 @@ class VersionedTable:
         fresh.write.mode("overwrite").parquet(f"{stage}/new_rows")
         fresh = spark.read.schema(spec.schema).parquet(f"{stage}/new_rows")
 
-        gains = [r.asDict() for r in fresh.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_new")).collect()]
+        # One job counts new rows and live rows of every touched key (live rows by key columns only).
+        counts = fresh.select(*keys, F.lit(1).alias("n_new"), F.lit(0).alias("n_live")).unionByName(
+            live.select(*keys, F.lit(0).alias("n_new"), F.lit(1).alias("n_live")))
+        stats = counts.groupBy(*keys).agg(F.sum("n_new").alias("n_new"), F.sum("n_live").alias("n_live"))
+        gains = [r.asDict() for r in stats.where(F.col("n_new") > 0).collect()]
         if not gains:
             return result
         existing = [{c: g[c] for c in keys} for g in gains if tuple(g[c] for c in keys) in versions]
         carried = self.live(keys=existing, versions=versions)
-        sizes = {tuple(r[c] for c in keys): r["n"] for r in
-                 carried.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).collect()}
         dirty = []
         for g in gains:
-            k = tuple(g[c] for c in keys)
-            live_version = versions.get(k, 0)
+            live_version = versions.get(tuple(g[c] for c in keys), 0)
             dirty.append({c: g[c] for c in keys} | {"live_version": live_version, "new_version": live_version + 1,
-                                                    "n_new": g["n_new"], "n_live": sizes.get(k, 0)})
+                                                    "n_new": int(g["n_new"]), "n_live": int(g["n_live"])})
         result.n_new = sum(d["n_new"] for d in dirty)
         result.written = dirty
 
