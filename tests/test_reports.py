@@ -106,3 +106,12 @@ def test_changed_payload_rows_are_known_ids_with_new_payloads(spark, sf001):
     assert all(r.n_diff_columns >= 1 for r in out)
     new_ids = {(r.id, r.group_id) for r in table_reports.anti_join_new_rows(spark, sf001).collect()}
     assert not new_ids & {(r.id, r.group_id) for r in out}
+
+
+def test_quarantine_summary_adds_up_to_the_quarantine(spark, sf001):
+    summary = log_reports.quarantine_summary(spark, sf001)
+    bad = log_reports.quarantine_bad_messages(spark, sf001)
+    per_reason = Counter()
+    for r in summary.collect():
+        per_reason[(r.topic, r.partition, r.reason)] += r.n_messages
+    assert per_reason == Counter((r.topic, r.partition, r.reason) for r in bad.collect())

@@ -152,3 +152,20 @@ def log_range_scan(spark: SparkSession, data: str) -> DataFrame:
         "topic", "partition", F.col("next_offset").alias("from_offset"),
         F.coalesce("log_end", F.lit(0).cast("long")).alias("until_offset"))
     return scan_ranges(log, ranges).select(*LOG_COLUMNS)
+
+
+def quarantine_summary(spark: SparkSession, data: str) -> DataFrame:
+    """Messages that cannot be decoded, per topic, partition, UTC day and reason.
+
+    A rising count of one reason on one partition points at a damaged producer
+    before the damage shows up as missing rows in the table.
+    """
+    log = load(spark, data, "profile_log")
+    registry = SchemaRegistry.from_table(load(spark, data, "schema_registry"))
+    bad = quarantine(log, registry)
+    day = F.timestamp_seconds(F.floor(F.unix_seconds("log_time") / 86400) * 86400).alias("day")
+    return bad.groupBy("topic", "partition", day, "reason").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+    )

@@ -187,3 +187,22 @@ def changed_payload_discarded(spark: SparkSession, data: str) -> DataFrame:
     # A row is discarded as changed only when it differs from every stored copy of its identity.
     return per_copy.groupBy("id", "group_id", "src_partition", "src_offset") \
         .agg(F.min("n_diff").alias("n_diff_columns")).where(F.col("n_diff_columns") > 0)
+
+
+def version_storage_report(spark: SparkSession, data: str) -> DataFrame:
+    """Stored rows per group split into live, superseded-or-lower and leftover versions.
+
+    Sizes the storage that cleanup of non-live version folders would free, per group.
+    """
+    stored = load(spark, data, "stored_profiles").select("group_id", F.col(VERSION).cast("int").alias(VERSION))
+    top = live_versions(registered_groups(spark, data), KEYS).select("group_id", "live_version")
+    rows = stored.join(top, null_safe_equal(stored, top, KEYS), "left").select(stored["*"], top["live_version"])
+    state = (F.when(F.col("live_version").isNull(), "orphan")
+             .when(F.col(VERSION) == F.col("live_version"), "live")
+             .when(F.col(VERSION) < F.col("live_version"), "older")
+             .otherwise("leftover"))
+    counted = rows.groupBy("group_id").agg(
+        *[F.count_if(state == s).alias(f"n_{s}") for s in ("live", "older", "leftover", "orphan")],
+        F.count_distinct(VERSION).cast("int").alias("n_versions"),
+    )
+    return counted.select("group_id", "n_versions", "n_live", "n_older", "n_leftover", "n_orphan")
