@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from tidemark.operators.decode import decode_messages, valid_rows
 from tidemark.operators.encode import encodable, encode_messages
 from tidemark.plans.profiles import (
-    ACCOUNT_SCHEMA, ACCOUNT_TOPIC, PROFILE_SCHEMA, PROFILE_TOPIC, live_profiles,
+    ACCOUNT_SCHEMA, PROFILE_SCHEMA, PROFILE_TOPIC, live_profiles,
 )
 from tidemark.session import new_folder
 from tidemark.sources.registry import SchemaRegistry
