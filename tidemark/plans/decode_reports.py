@@ -73,10 +73,13 @@ def decode_schema_drift(spark: SparkSession, data: str) -> DataFrame:
 
     The batch schema is the writer schema of the valid message with the lowest
     (partition, offset); columns it lacks are null in every row, and writer fields
-    it lacks are dropped.
+    it lacks are dropped. The slice is decoded once and staged, since finding the
+    first message and projecting every row both read it.
     """
     registry = SchemaRegistry.from_table(load(spark, data, "schema_registry"))
-    decoded = decoded_log(spark, data, DRIFT_COLUMNS, PROFILE_TOPIC)
+    stage = new_folder(spark, "drift")
+    decoded_log(spark, data, DRIFT_COLUMNS, PROFILE_TOPIC).write.parquet(stage)
+    decoded = spark.read.parquet(stage)
     first = decoded.agg(F.min_by("schema_id", F.struct("partition", "offset"))).first()[0]
     batch_fields = {n.lower() for n in registry.field_names(first)} if first is not None else set()
     cols = [(F.col(f.name) if f.name in batch_fields else F.lit(None).cast(f.dataType)).alias(f.name)
@@ -104,6 +107,10 @@ def late_rows_by_group(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+# Sketch size: 2^14 registers, about 0.8% relative standard error, 16 KB per group at most.
+HLL_LG_K = 14
+
+
 def approx_distinct_ids_per_group(spark: SparkSession, data: str) -> DataFrame:
     """Estimated distinct ids per group over the whole profile topic.
 
@@ -112,7 +119,7 @@ def approx_distinct_ids_per_group(spark: SparkSession, data: str) -> DataFrame:
     """
     decoded = decoded_log(spark, data, _fields(PROFILE_SCHEMA, ["id", "group_id"]), PROFILE_TOPIC)
     return decoded.groupBy("group_id").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("id", 16)).cast("double").alias("approx_ids"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", HLL_LG_K)).cast("double").alias("approx_ids"))
 
 
 def pending_ids_report(spark: SparkSession, data: str) -> DataFrame:

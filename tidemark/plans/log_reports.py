@@ -133,7 +133,7 @@ def approx_value_size_quantiles(spark: SparkSession, data: str) -> DataFrame:
     """Approximate p50, p90 and p99 of message sizes per topic, and the exact maximum."""
     log = load(spark, data, "profile_log").where(F.col("value").isNotNull())
     size = F.length("value")
-    q = F.percentile_approx(size, [0.5, 0.9, 0.99], 100000)
+    q = F.percentile_approx(size, [0.5, 0.9, 0.99], 10000)
     return log.groupBy("topic").agg(q.alias("q"), F.max(size).alias("max_bytes")).select(
         "topic",
         F.col("q")[0].cast("double").alias("p50"),
