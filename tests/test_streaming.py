@@ -42,15 +42,15 @@ def test_restart_processes_only_new_files(spark, sf001):
     land(log, landing, 2, 2500, 1 << 40)
     assert run() == 1
 
-    reference = VersionedTable.create(spark, profile_table_spec(spark, "batch"))
+    batch_table = VersionedTable.create(spark, profile_table_spec(spark, "batch"))
     from tidemark.operators.decode import decode_messages, valid_rows
 
     decoded = valid_rows(decode_messages(log.where(F.col("topic") == PROFILE_TOPIC), registry,
                                          table.spec.schema))
-    reference.save(decoded, order=["partition", "offset"])
+    batch_table.save(decoded, order=["partition", "offset"])
     streamed_ids = sorted((r.group_id, r.id) for r in table.live().select("group_id", "id").collect())
     assert len(streamed_ids) == len(set(streamed_ids))
     # Micro-batches split the log differently, so versions differ but the identities per group agree
     # except for ids that arrive in several groups, which land wherever their first micro-batch put them.
-    assert {i for _, i in streamed_ids} == {r.id for r in reference.live().select("id").collect()}
+    assert {i for _, i in streamed_ids} == {r.id for r in batch_table.live().select("id").collect()}
     assert group_report(table.live()).count() >= 1

@@ -94,6 +94,7 @@ def test_hostile_string_keys_round_trip_and_match(spark):
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("pos", T.LongType()),
                            T.StructField("segment", T.StringType())])
     t = new_table(spark, schema, keys=("segment",))
+    # Made-up key values for the test, chosen to break path escaping and type inference.
     values = ["007", "7", "x:y/z", "o'hara", "a=b", "%41", " retail ", "Überkunde", None, ""]
     b = spark.createDataFrame([(i, i, v) for i, v in enumerate(values)], schema)
     t.save(b, order=["pos"])
