@@ -141,3 +141,33 @@ def test_large_keys_are_written_as_several_sorted_files(spark):
         ids = [r.id for r in sorted((r for r in files if r.f == f), key=lambda r: r.i)]
         assert ids == sorted(ids)
     assert sorted(r.id for r in t.live().collect()) == sorted(i for i, *_ in hot)
+
+
+def test_version_ten_follows_nine(spark):
+    t = new_table(spark)
+    t.save(batch(spark, rows([(1, 1)])), order=["pos"])
+    t.write_versions(batch(spark, rows([(1, 1)])).withColumn(VERSION, F.lit(9)))
+    t.register([{"group_id": 1, VERSION: 9}])
+    t.save(batch(spark, rows([(2, 1)])), order=["pos"])
+    assert live(t) == [(1, 1, 10), (2, 1, 10)]
+    assert [r[VERSION] for r in t.registrations()] == [10]
+
+
+def test_five_key_columns(spark):
+    keys = ["a", "b", "c", "d", "e"]
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("pos", T.LongType())]
+                          + [T.StructField(k, T.StringType()) for k in keys])
+    t = new_table(spark, schema, keys=tuple(keys))
+    # Made-up key values for the test.
+    data = [(1, 1, "x", None, "7", "007", "a/b"), (2, 2, "x", None, "7", "007", "a/b"),
+            (3, 3, "x", "", "7", "7", "a:b"), (4, 4, None, None, None, None, None)]
+    b = spark.createDataFrame(data, schema)
+    first = t.save(b, order=["pos"])
+    assert len(first.written) == 3
+    assert t.save(b, order=["pos"]).n_new == 0
+    more = spark.createDataFrame([(5, 5, "x", None, "7", "007", "a/b")], schema)
+    t.save(more, order=["pos"])
+    versions = {tuple(r[k] for k in keys): r[VERSION] for r in t.registrations()}
+    assert versions[("x", None, "7", "007", "a/b")] == 2
+    assert versions[("x", None, "7", "7", "a:b")] == 1
+    assert versions[(None, None, None, None, None)] == 1
