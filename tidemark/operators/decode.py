@@ -37,10 +37,13 @@ def spread(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
     Python work is spread over every core even when the input is a few large row
     groups; an input that already has enough splits is left as it is (no shuffle).
     """
-    tasks = min_tasks or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < tasks:
-        return df.repartition(tasks)
-    return df
+    try:
+        tasks = min_tasks or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
+        return df
+    return df.repartition(tasks) if splits < tasks else df
 
 
 def decode_messages(log: DataFrame, registry: SchemaRegistry, target: T.StructType,
