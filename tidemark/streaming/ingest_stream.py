@@ -33,9 +33,24 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+PROGRESS_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("n_read", T.LongType()),
+    T.StructField("n_quarantined", T.LongType()),
+    T.StructField("n_new", T.LongType()),
+    T.StructField("n_versions_written", T.LongType()),
+    T.StructField("rows_written", T.LongType()),
+])
+
+
 def start_ingest_stream(stream: DataFrame, registry: SchemaRegistry, table: VersionedTable,
-                        checkpoint: str, quarantine: str, available_now: bool = True) -> StreamingQuery:
-    """Start merging a streaming log frame into ``table``."""
+                        checkpoint: str, quarantine: str, available_now: bool = True,
+                        progress: str | None = None) -> StreamingQuery:
+    """Start merging a streaming log frame into ``table``.
+
+    With ``progress``, one row per micro-batch (rows read, set aside, added, versions
+    and rows written) is kept there, under the micro-batch id so a replay overwrites it.
+    """
     spark = stream.sparkSession
     target = T.StructType(table.spec.schema.fields)
 
@@ -46,7 +61,13 @@ def start_ingest_stream(stream: DataFrame, registry: SchemaRegistry, table: Vers
         staged = spark.read.parquet(f"{stage}/decoded")
         staged.where(F.col("reason").isNotNull()).select(*LOG_COLUMNS, "reason", "schema_id") \
             .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        table.save(staged.where(F.col("reason").isNull()), order=["partition", "offset"], stage=stage)
+        result = table.save(staged.where(F.col("reason").isNull()), order=["partition", "offset"], stage=stage)
+        if progress is not None:
+            counts = staged.agg(F.count(F.lit(1)).alias("n"), F.count("reason").alias("bad")).first()
+            row = (int(batch_id), int(counts.n), int(counts.bad), int(result.n_new), len(result.written),
+                   int(result.rows_written))
+            spark.createDataFrame([row], PROGRESS_SCHEMA).coalesce(1).write.mode("overwrite") \
+                .parquet(f"{progress}/batch={batch_id}")
 
     writer = stream.writeStream.foreachBatch(merge_micro_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -75,3 +96,23 @@ def ingest_log_stream(spark: SparkSession, data: str) -> DataFrame:
         if query.exception() is not None:
             raise query.exception()
     return table.live().select("id").distinct()
+
+
+def stream_progress_report(spark: SparkSession, data: str) -> DataFrame:
+    """Per micro-batch of the streaming profile ingest: rows read, set aside, added and written.
+
+    The stream is started, stopped and restarted from its checkpoint, so the report
+    also shows that a restart reads no committed micro-batch again.
+    """
+    table = restore_profiles(spark, data)
+    registry = SchemaRegistry.from_table(load(spark, data, "schema_registry"))
+    checkpoint = new_folder(spark, "stream-checkpoint")
+    quarantine = new_folder(spark, "stream-quarantine")
+    progress = new_folder(spark, "stream-progress")
+    for _ in range(2):
+        query = start_ingest_stream(log_file_stream(spark, data, "profile_log.parquet", PROFILE_TOPIC),
+                                    registry, table, checkpoint, quarantine, progress=progress)
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+    return spark.read.schema(PROGRESS_SCHEMA).parquet(progress).select(*PROGRESS_SCHEMA.fieldNames())
