@@ -94,3 +94,11 @@ def test_range_scan_reads_exactly_the_ranges(spark):
     frame = spark.createDataFrame([("t", 0, 1, 6)], "topic string, partition int, from_offset long, until_offset long")
     assert scan_ranges(log, frame).count() == 3
     assert scan_ranges(log, []).count() == 0
+
+
+def test_many_ranges_use_a_range_join(spark):
+    log = spark.createDataFrame([("t", p, o, None, b"\x00", T0) for p in range(600) for o in range(3)], LOG_SCHEMA)
+    frame = spark.createDataFrame([("t", p, 1, 3 if p % 2 else 1) for p in range(600)],
+                                  "topic string, partition int, from_offset long, until_offset long")
+    got = sorted((r.partition, r.offset) for r in scan_ranges(log, frame).collect())
+    assert got == [(p, o) for p in range(600) if p % 2 for o in (1, 2)]

@@ -84,6 +84,7 @@ def global_positions(df: DataFrame, order: list, out: str = "pos", partitions: i
     sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start"))
+    # ``starts`` has one row per range partition (n rows), so broadcasting it is bounded.
     return tagged.join(F.broadcast(starts), "__part") \
         .withColumn(out, (F.col("__start") + F.col("__local") + 1).cast("long")) \
         .drop("__rid", "__part", "__local", "__start")

@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import broadcast_if_small
+
 LOG_COLUMNS = ["topic", "partition", "offset", "key", "value", "log_time"]
 
 # Above this many ranges the scan joins a ranges frame instead of a literal predicate.
@@ -64,7 +66,7 @@ def scan_ranges(log: DataFrame, ranges: DataFrame | list) -> DataFrame:
     ``ranges`` holds ``topic, partition, from_offset, until_offset``. Offset ranges
     are the one thing a run plans on the driver, so up to ``MAX_LITERAL_RANGES`` of
     them become a literal predicate that Parquet can push down to row groups; more
-    become a range join against the (still small) ranges frame.
+    become a range join against the ranges frame, broadcast after a size check.
     """
     if isinstance(ranges, DataFrame):
         rows = ranges.select("topic", "partition", "from_offset", "until_offset") \
@@ -74,7 +76,7 @@ def scan_ranges(log: DataFrame, ranges: DataFrame | list) -> DataFrame:
             m = log.alias("m")
             cond = ((F.col("m.topic") == F.col("r.topic")) & (F.col("m.partition") == F.col("r.partition"))
                     & (F.col("m.offset") >= F.col("r.from_offset")) & (F.col("m.offset") < F.col("r.until_offset")))
-            return m.join(F.broadcast(r), cond, "left_semi")
+            return m.join(broadcast_if_small(r), cond, "left_semi")
         ranges = [r.asDict() for r in rows]
     live = [r for r in ranges if r["until_offset"] > r["from_offset"]]
     return log.where(_range_predicate(live))
