@@ -1,0 +1 @@
+"""DataFrame operators: decode and encode, offset planning, merge steps, ordered measures, joins."""

@@ -1,0 +1 @@
+"""Outputs: the versioned partitioned table and JDBC targets."""
