@@ -80,14 +80,17 @@ def partition_bounds(log: DataFrame, declared: DataFrame, topic: str | None = No
 
 
 def plan_ranges(log: DataFrame, log_partitions: DataFrame, commits: DataFrame, group: str, topic: str,
-                reset: str = EARLIEST, cap: int | None = None) -> DataFrame:
+                reset: str = EARLIEST, cap: int | None = None, bounds: DataFrame | None = None) -> DataFrame:
     """The unread slice of every declared partition of ``topic`` for ``group``.
 
     Columns: topic, partition, first_offset, log_end, committed, from_offset,
     until_offset, backlog. An unknown topic raises; an empty partition gives [0, 0).
+    ``bounds`` (from ``partition_bounds``) may be passed in when several plans
+    share one view of the log, so the log is not scanned again for each.
     """
     require_topic(log_partitions, topic)
-    bounds = partition_bounds(log, declared_partitions(log_partitions, topic), topic)
+    if bounds is None:
+        bounds = partition_bounds(log, declared_partitions(log_partitions, topic), topic)
     positions = latest_commits(
         commits.where((F.col("consumer_group") == group) & (F.col("topic") == topic))
     ).select("topic", "partition", F.col("next_offset").alias("committed"))
