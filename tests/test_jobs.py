@@ -108,3 +108,18 @@ def test_jdbc_append_keeps_every_row_and_doubles_on_repeat(spark, sf001):
     assert once.exceptAll(source).count() == 0 and source.exceptAll(once).count() == 0
     twice = export_jobs.append_batches(spark, sf001, target)
     assert twice.count() == 2 * source.count()
+
+
+def test_quarantine_folder_keeps_message_bytes(spark, sf001):
+    from tidemark.session import new_folder
+    from tidemark.sources.registry import SchemaRegistry
+
+    log = load(spark, sf001, "profile_log")
+    registry = SchemaRegistry.from_table(load(spark, sf001, "schema_registry"))
+    folder = new_folder(spark, "quarantine")
+    kept = log_reports.quarantine(log, registry, folder)
+    written = spark.read.parquet(folder).select("topic", "partition", "offset", "key", "value", "log_time")
+    source = log.join(kept.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_semi") \
+        .select("topic", "partition", "offset", "key", "value", "log_time")
+    assert written.count() == kept.count() > 0
+    assert written.exceptAll(source).count() == 0 and source.exceptAll(written).count() == 0
