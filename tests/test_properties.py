@@ -77,3 +77,22 @@ def test_start_offsets_commit_only_listed_partitions(spark, sf001):
     assert after[(PROFILE_TOPIC, 1)] == result.ranges[0]["log_end"]
     assert {k: v for k, v in after.items() if k != (PROFILE_TOPIC, 1)} == \
         {k: v for k, v in before.items() if k != (PROFILE_TOPIC, 1)}
+
+
+def test_reset_latest_commits_the_log_end_without_reading(spark, sf001):
+    from tidemark.operators.offsets import LATEST
+    from tidemark.plans.profiles import PROFILE_AUDIT, PROFILE_TOPIC, restore_profiles
+    from tidemark.sources.tables import load
+
+    offsets = OffsetLog.create(spark, new_folder(spark, "offsets"), load(spark, sf001, "offset_commits"))
+    job = LogIngest(spark, load(spark, sf001, "profile_log"), load(spark, sf001, "log_partitions"),
+                    SchemaRegistry.from_table(load(spark, sf001, "schema_registry")), offsets,
+                    restore_profiles(spark, sf001), ConsumerSettings(PROFILE_AUDIT, PROFILE_TOPIC, LATEST))
+    first = job.run()
+    reset = [r for r in first.ranges if r["committed"] is None or r["committed"] != r["from_offset"]]
+    assert reset and all(r["from_offset"] == r["log_end"] for r in reset)
+    positions = {(r.topic, r.partition): r.next_offset for r in offsets.positions()
+                 .where(F.col("consumer_group") == PROFILE_AUDIT).collect()}
+    assert all(positions[(r["topic"], r["partition"])] == r["log_end"] for r in reset)
+    second = job.run()
+    assert second.empty and all(r["committed"] == r["from_offset"] for r in second.ranges)
