@@ -1,9 +1,9 @@
 """Toxicity by compression distance between two zstandard dictionaries.
 
 One dictionary is trained on ordinary text, the other adds the terms typical of toxic
-text. A window that gets shorter with the second dictionary shares its strings. The
-largest gain within a document, calibrated on labelled documents held back from the
-dictionaries, gives the probability of the toxic label.
+text. A window that gets shorter with the second dictionary shares its strings. The two
+largest relative gains within a document, calibrated on labelled documents held back from
+the dictionaries, give the probability of the toxic label.
 
 A window is one word, repeated so that a match with a dictionary shows in the length;
 longer runs of letters are cut. Each distinct word is compressed once per task.
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from heapq import nlargest
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,7 @@ from tidemark.llm.labels import labelled
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]{1,48}")
 REPEATS = 3
-MAX_GAIN = 15
+MAX_GAIN = 30
 REMEMBERED_WORDS = 400_000
 
 
@@ -44,7 +45,7 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class Gains:
-    """Bytes that a word saves when the toxic dictionary compresses it, by word."""
+    """By word, how much of its compressed length the toxic dictionary saves, in thirtieths."""
 
     def __init__(self, ordinary: bytes, toxic: bytes):
         self.compressors = [self._compressor(ordinary), self._compressor(ordinary if not toxic else toxic)]
@@ -66,12 +67,12 @@ class Gains:
                 self.known.clear()
             window = (b" " + word) * REPEATS
             plain, toxic = (len(c.compress(window)) for c in self.compressors)
-            gain = self.known[word] = plain - toxic
+            gain = self.known[word] = 30 * (plain - toxic) // plain
         return gain
 
     def best(self, text: str | None) -> int:
-        """The largest gain within a text, from 0 to ``MAX_GAIN``."""
-        return min(max(map(self.of, set(words_of(text))), default=0), MAX_GAIN) if text else 0
+        """The two largest gains of distinct words in a text together, from 0 to ``MAX_GAIN``."""
+        return min(max(sum(nlargest(2, map(self.of, set(words_of(text))))), 0), MAX_GAIN) if text else 0
 
 
 def _sample(docs: DataFrame, labels: DataFrame, toxic: int, size: int) -> DataFrame:
@@ -100,6 +101,15 @@ def _terms(sample: DataFrame, text: str) -> DataFrame:
             .groupBy("word").agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("all_toxic")).alias("in_ordinary")))
 
 
+def _trained(words: list[bytes], size: int) -> bytes:
+    """The most useful strings of the words, by zstandard's trainer; the words themselves if they are too few."""
+    samples = [b"".join(words[i::len(words) // 8 + 1]) for i in range(len(words) // 8 + 1)]
+    try:
+        return zstandard.train_dictionary(5 * size, samples, k=64, d=8).as_bytes()[-size:]
+    except zstandard.ZstdError:
+        return b"".join(reversed(words))[-size:]
+
+
 def train(docs: DataFrame, labels: DataFrame, text: str = "text", sample: int = 4000, contrast: float = 15.0,
           toxic_bytes: int = 8192, ordinary_bytes: int = 6000) -> ToxicityModel:
     """Fit dictionaries and calibration on labelled documents.
@@ -124,10 +134,9 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", sample: int =
     typical = (terms.filter((F.col("in_toxic") >= 3) & (F.col("in_toxic") / per_toxic
                                                         >= contrast * (F.col("in_ordinary") + 1) / per_ordinary))
                .orderBy(F.desc("in_toxic"), "word").limit(toxic_bytes // 4).collect())
-    common = terms.orderBy(F.desc("in_ordinary"), "word").limit(ordinary_bytes // 3).collect()
+    common = terms.orderBy(F.desc("in_ordinary"), "word").limit(4 * ordinary_bytes).collect()
     terms.unpersist()
-    plain = [b" " + bytes(r["word"]) for r in common]
-    ordinary = b"".join(reversed(plain))[-ordinary_bytes:]
+    ordinary = _trained([b" " + bytes(r["word"]) for r in common if r["in_ordinary"]], ordinary_bytes)
     toxic = b"".join(b" " + bytes(r["word"]) for r in reversed(typical))[-toxic_bytes:] + ordinary if typical else ordinary
 
     counts = np.zeros((2, MAX_GAIN + 1))
@@ -141,7 +150,7 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", sample: int =
 
 
 def top_gains(docs: DataFrame, ordinary: bytes, toxic: bytes, text: str, keep: list[str] | None) -> DataFrame:
-    """Add each document's largest gain as ``gain``."""
+    """Add the sum of each document's two largest gains as ``gain``."""
     def prepare():
         gains = Gains(ordinary, toxic)
         return lambda column: [np.fromiter((gains.best(x.as_py()) for x in column), np.int64, len(column))]
@@ -160,7 +169,7 @@ def toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", threshol
 
         def measure(column: pa.Array) -> list:
             top = np.fromiter((gains.best(x.as_py()) for x in column), np.int64, len(column))
-            score = model.probability[np.maximum(top, 0)]
+            score = model.probability[top]
             return [score, pa.array((score >= threshold).astype(np.int32))]
         return measure
 
