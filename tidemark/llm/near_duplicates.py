@@ -8,9 +8,10 @@ each chunk with each single symbol left out finds every such pair. At a similari
 a pair escapes all chunks with a probability of about two in a million.
 
 Documents with equal sets are merged first. Within an index entry every document is
-compared with the smallest one; whatever that leaves in separate components is compared
-across them. So groups of copies need about one comparison per copy, not one per pair, yet
-no pair in an entry goes unexamined. Every link is confirmed on the full sets.
+compared with the smallest one, then with others drawn by hash while that still joins many
+components; what is left in separate components is compared across them, unless the
+documents have too few shingles in common with any others to reach the similarity. So
+groups of copies need a few comparisons per copy, not one per pair, and no link is lost. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -84,22 +85,34 @@ def _index_keys(docs: DataFrame) -> DataFrame:
     return docs.select("node", "size", "signature").mapInArrow(keys, "entry long, node long, size long")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, text: str, words: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full shingle sets are similar enough."""
+def _sets(nodes: DataFrame, docs: DataFrame, text: str, words: int) -> DataFrame:
+    """``doc_id, shingles`` of the documents whose ids are in the only column of ``nodes``."""
     def prepare():
         def measure(column: pa.Array) -> list:
             sets = [s.view(np.int64) for block in T.blocks(column) for s in shingle_sets(block, words)]
             return [pa.array(sets, pa.list_(pa.int64()))]
         return measure
 
-    nodes = pairs.select(F.col("a").alias("__node")).union(pairs.select("b")).distinct()
-    texts = docs.join(broadcast_if_small(nodes), docs["doc_id"] == F.col("__node"), "left_semi")
-    sets = staged(T.add_columns(texts.select("doc_id", text), text, "shingles array<long>", prepare, ["doc_id"]), "shingles")
+    ids = nodes.toDF("__node").distinct()
+    texts = docs.join(broadcast_if_small(ids), docs["doc_id"] == F.col("__node"), "left_semi")
+    return staged(T.add_columns(texts.select("doc_id", text), text, "shingles array<long>", prepare, ["doc_id"]), "shingles")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, text: str, words: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose full shingle sets are similar enough."""
+    sets = _sets(pairs.select("a").union(pairs.select("b")), docs, text, words)
     a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"))
     b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb"))
-    shared = F.size(F.array_intersect("sa", "sb"))
+    common = F.size(F.array_intersect("sa", "sb"))
     return (pairs.join(a, "a").join(b, "b")
-            .filter(100 * shared >= percent * (F.size("sa") + F.size("sb") - shared)).select("a", "b"))
+            .filter(100 * common >= percent * (F.size("sa") + F.size("sb") - common)).select("a", "b"))
+
+
+def _shared_shingles(nodes: DataFrame, docs: DataFrame, text: str, words: int) -> DataFrame:
+    """``node, shared``: how many shingles of each document any other of them has too."""
+    one = _sets(nodes, docs, text, words).select(F.col("doc_id").alias("node"), F.explode("shingles").alias("shingle"))
+    common = one.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("shingle")
+    return one.join(common, "shingle").groupBy("node").agg(F.count(F.lit(1)).alias("shared"))
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -136,13 +149,35 @@ def near_duplicates(docs: DataFrame, text: str = "text", words: int = 5, percent
         known = roots.select(F.col("node").alias(node), F.col("root").alias(name))
         return df.join(known, node, "left").withColumn(name, F.coalesce(name, node))
 
-    rooted = staged(with_root(with_root(members, "node", "root"), "least", "least_root"), "rooted")
-    apart = rooted.filter(F.col("root") != F.col("least_root")).select("entry", F.col("node").alias("a"), F.col("size").alias("sa"), F.col("root").alias("ra"))
-    others = rooted.filter(F.col("node") != F.col("least")).select("entry", F.col("node").alias("b"), F.col("size").alias("sb"), F.col("root").alias("rb"))
-    similar_size = 100 * F.least("sa", "sb") >= percent * F.greatest("sa", "sb")
-    second = (apart.join(others, "entry").filter((F.col("ra") != F.col("rb")) & similar_size)
-              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    second = staged(second.join(first, ["a", "b"], "left_anti"), "pairs")
+    def in_mixed_entries(df: DataFrame) -> DataFrame:
+        """Rows of entries that hold several components, with the smallest root there and the number of rows."""
+        mixed = (df.groupBy("entry").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"))
+                 .filter("low < high").drop("high"))
+        return df.join(mixed, "entry")
+
+    apart = staged(in_mixed_entries(with_root(members.select("entry", "node", "size"), "node", "root")), "apart")
+    shared = _shared_shingles(apart.select("node"), docs, text, words)
+    members = staged(apart.select("entry", "node", "size").join(shared, "node")
+                     .filter(100 * F.col("shared") >= percent * F.col("size")), "entries")
+    tested, work = first, None
+    while True:
+        apart = staged(in_mixed_entries(with_root(members, "node", "root")), "apart")
+        before, (work, rows) = work, apart.filter("root != low").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+        if work <= 20 * rows or before is not None and 2 * work > before:
+            break
+        pivot = apart.groupBy("entry").agg(F.min(F.struct(F.xxhash64("node", F.lit(work)), "node", "root")).alias("p"))
+        pairs = (apart.join(pivot, "entry").filter(F.col("root") != F.col("p.root"))
+                 .select(F.greatest("node", "p.node").alias("a"), F.least("node", "p.node").alias("b")).distinct())
+        pairs = staged(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
+        tested = tested.unionByName(pairs)
+        links = links.unionByName(staged(_confirmed(pairs, docs, text, words, percent), "confirmed"))
+        roots = components(links)
+
+    left, right = (apart.select("entry", "low", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "shared", "root"))) for x in "ab")
+    can_link = (100 + percent) * F.least("shared_a", "shared_b") >= percent * (F.col("size_a") + F.col("size_b"))
+    second = (left.filter("root_a != low").join(right.drop("low"), "entry").filter((F.col("root_a") != F.col("root_b")) & can_link)
+              .select(F.greatest("node_a", "node_b").alias("a"), F.least("node_a", "node_b").alias("b")).distinct())
+    second = staged(second.join(tested, ["a", "b"], "left_anti"), "pairs")
     if not second.isEmpty():
         roots = components(links.unionByName(_confirmed(second, docs, text, words, percent)))
 

@@ -14,6 +14,7 @@ the length. A lookup is one bucket, one seed and one slot, whatever the number o
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -42,7 +43,7 @@ def _id_type(vocabulary: int) -> np.dtype:
 
 def _piece_ids(tokenizer: Tokenizer):
     def encode(pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(pieces, add_special_tokens=False)]
+        return [struct.pack(f"<{len(e)}I", *e.ids) for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
     return encode
 
 
