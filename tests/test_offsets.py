@@ -28,30 +28,19 @@ def ranges(spark, log, parts, offsets, cap=None, reset=EARLIEST, group="g", topi
     return [(r.partition, r.from_offset, r.until_offset) for r in planned.orderBy("partition").collect()]
 
 
-def test_offset_scenario_empty_resume_and_cap(spark):
+def test_capped_runs_follow_a_growing_log_with_holes(spark):
     parts = declared(spark, [("t", 0)])
     offsets = OffsetLog.create(spark, new_folder(spark, "offsets"))
-    empty = log_of(spark, [])
-    assert ranges(spark, empty, parts, offsets, cap=100) == [(0, 0, 0)]
-
-    log = log_of(spark, [0, 1])
-    first = ranges(spark, log, parts, offsets, cap=100)
-    assert first == [(0, 0, 2)]
-    offsets.commit("g", [{"topic": "t", "partition": 0, "until_offset": 2}])
-
-    log = log_of(spark, range(4))
-    assert ranges(spark, log, parts, offsets, cap=100) == [(0, 2, 4)]
-    offsets.commit("g", [{"topic": "t", "partition": 0, "until_offset": 4}])
-
-    log = log_of(spark, range(14))
-    seen = []
-    for _ in range(15):
-        (p, lo, hi), = ranges(spark, log, parts, offsets, cap=2)
-        seen.append((lo, hi))
-        offsets.commit("g", [{"topic": "t", "partition": 0, "until_offset": hi}])
-    assert seen[:5] == [(4, 6), (6, 8), (8, 10), (10, 12), (12, 14)]
-    assert all(lo == hi == 14 for lo, hi in seen[5:])
-    assert sum(hi - lo for lo, hi in seen) == 10
+    assert ranges(spark, log_of(spark, []), parts, offsets, cap=50) == [(0, 0, 0)]
+
+    def run(log):
+        (_, low, high), = ranges(spark, log, parts, offsets, cap=50)
+        offsets.commit("g", [{"topic": "t", "partition": 0, "until_offset": high}])
+        return low, high
+
+    log = log_of(spark, [30, 31, 95])
+    assert [run(log), run(log), run(log)] == [(30, 80), (80, 96), (96, 96)]
+    assert run(log_of(spark, [30, 31, 95, 200])) == (96, 146)
 
 
 def test_unknown_topic_fails(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import datetime as dt
 
 from pyspark.sql import types as T
@@ -40,10 +41,10 @@ def test_specs_parse_the_same_on_the_driver_and_in_spark(spark):
     assert rows == sorted((e for _, e in SPECS), key=order)
 
 
-def test_path_safe_keys(spark):
+def test_path_safe_keys_have_one_form_for_every_length(spark):
     long_a = "segment " * 50
-    long_b = long_a + "!"
-    frame = spark.createDataFrame([(v,) for v in ["", None, "007", "x:y/z", long_a, long_b]], "v string")
+    values = ["", None, "007", "7", "x:y/z", long_a, long_a + "!"]
+    frame = spark.createDataFrame([(v,) for v in values], "v string")
     out = [r.k for r in frame.select(path_safe_key(frame["v"]).alias("k")).collect()]
-    assert out[:4] == [None, None, "007", "x:y/z"]
-    assert out[4] != out[5] and all(len(k.encode()) <= 60 for k in out[4:])
+    assert out[:2] == [None, None]
+    assert len(set(out[2:])) == 5 and all(re.fullmatch("[0-9a-f]{64}", k) for k in out[2:])

@@ -33,16 +33,15 @@ def rows(pairs, amount="100.01"):
     return [(i, Decimal(amount), n, g) for n, (i, g) in enumerate(pairs)]
 
 
-def test_merge_scenario(spark):
+def test_only_groups_that_gain_rows_move_to_a_new_version(spark):
     t = new_table(spark)
-    t.save(batch(spark, rows([(1, 1), (2, 2), (3, 2), (4, 4)])), order=["pos"])
-    assert live(t) == [(1, 1, 1), (2, 2, 1), (3, 2, 1), (4, 4, 1)]
-    assert {r.amount for r in t.live().collect()} == {Decimal("100.01")}
-    t.save(batch(spark, rows([(1, 1), (3, 2), (3, 2), (5, 5), (5, 5)])), order=["pos"])
-    assert live(t) == [(1, 1, 1), (2, 2, 1), (3, 2, 1), (4, 4, 1), (5, 5, 1)]
-    t.save(batch(spark, rows([(6, 1)])), order=["pos"])
-    assert live(t) == [(1, 1, 2), (2, 2, 1), (3, 2, 1), (4, 4, 1), (5, 5, 1), (6, 1, 2)]
-    assert sorted((r["group_id"], r[VERSION]) for r in t.registrations()) == [(1, 2), (2, 1), (4, 1), (5, 1)]
+    t.save(batch(spark, rows([(40, 8), (41, 8), (70, None)], "7.50")), order=["pos"])
+    again = t.save(batch(spark, rows([(70, None), (41, 8)], "9.99")), order=["pos"])
+    assert again.written == [] and {r.amount for r in t.live().collect()} == {Decimal("7.50")}
+    t.save(batch(spark, rows([(42, 8), (90, 3), (40, 8), (90, 3)])), order=["pos"])
+    assert {(r.id, r.group_id, r[VERSION]) for r in t.live().collect()} == {
+        (40, 8, 2), (41, 8, 2), (42, 8, 2), (70, None, 1), (90, 3, 1)}
+    assert {(r["group_id"], r[VERSION]) for r in t.registrations()} == {(8, 2), (None, 1), (3, 1)}
 
 
 def test_known_id_with_changed_payload_is_not_an_upsert(spark):
@@ -122,10 +121,10 @@ def test_empty_batch_is_a_no_op(spark):
     assert t.registrations() == []
 
 
-def test_large_keys_are_written_as_several_sorted_files(spark):
+def test_keys_are_written_as_at_most_n_sorted_files(spark):
     schema = SCHEMA
     spec = TableSpec(name=unique_name("t"), location=new_folder(spark, "t"), schema=schema,
-                     key_columns=["group_id"], identity=["id"], sort_columns=["id"], max_rows_per_file=10)
+                     key_columns=["group_id"], identity=["id"], sort_columns=["id"], files_per_partition=5)
     t = VersionedTable.create(spark, spec)
     hot = [(i, Decimal("1.00"), i, 7) for i in range(45)] + [(100, Decimal("1.00"), 100, 8)]
     t.save(batch(spark, hot), order=["pos"])

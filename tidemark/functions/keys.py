@@ -1,10 +1,10 @@
 """Path-safe partition keys.
 
 A partition folder is named ``<column>=<escaped value>``, and file systems limit
-one name to 255 bytes, so a long string key cannot be a folder name as it is. A
-table keyed by free text therefore partitions by ``path_safe_key(value)`` and
-keeps the exact value in a data column: short values name their folder
-unchanged; long ones keep a readable prefix plus a 64-bit hash of the whole value.
+one name to 255 bytes, so a long string key cannot be a folder name. A table keyed
+by free text partitions by ``path_safe_key(value)`` and keeps the exact value in a
+data column. The key is the SHA-256 of the text whatever its length, so different
+texts never share a folder.
 """
 
 from __future__ import annotations
@@ -12,15 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Longest value (in bytes) used as a folder name unchanged; escaping may triple it.
-MAX_PATH_VALUE_BYTES = 60
-PREFIX_CHARS = 20
-
 
 def path_safe_key(value: Column) -> Column:
-    """The value itself when short, else ``prefix~hash``; null and '' stay null."""
-    short = F.octet_length(value) <= MAX_PATH_VALUE_BYTES
-    digest = F.lower(F.lpad(F.hex(F.xxhash64(value)), 16, "0"))
-    long_form = F.concat(F.substring(value, 1, PREFIX_CHARS), F.lit("~"), digest)
-    return F.when(value.isNull() | (value == ""), F.lit(None).cast("string")) \
-        .when(short, value).otherwise(long_form)
+    """64 hexadecimal digits that stand for the text; null for null and ''."""
+    return F.when(value != "", F.sha2(value.cast("binary"), 256))

@@ -103,6 +103,17 @@ def decode_messages(log: DataFrame, registry: SchemaRegistry, target: T.StructTy
                     continue
                 for name in target_names:
                     columns[name][i] = record[name]
+            for name in target_names:
+                kind = arrow_out.field(name).type
+                try:
+                    pa.array(columns[name], type=kind)
+                except (pa.ArrowException, ArithmeticError, TypeError, ValueError):
+                    # A value that the column's type cannot hold: only its own message is set aside.
+                    for i, value in enumerate(columns[name]):
+                        if not _fits(value, kind):
+                            reasons[i] = undecodable
+                            for other in target_names:
+                                columns[other][i] = None
             arrays = [batch.column(c).cast(arrow_out.field(c).type) for c in keep]
             arrays.append(batch.column("schema_id"))
             arrays.append(pa.array(reasons, type=pa.string()))
@@ -113,6 +124,16 @@ def decode_messages(log: DataFrame, registry: SchemaRegistry, target: T.StructTy
     return spread(frames).mapInArrow(decode_batches, out_schema)
 
 
+def _fits(value, kind) -> bool:
+    import pyarrow as pa
+
+    try:
+        pa.array([value], type=kind)
+    except (pa.ArrowException, ArithmeticError, TypeError, ValueError):
+        return False
+    return True
+
+
 def valid_rows(decoded: DataFrame) -> DataFrame:
     """Rows that decoded cleanly, without the ``reason`` column."""
     return decoded.where(F.col("reason").isNull()).drop("reason")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import new_folder
+
 DEFAULT_CHUNK = 1 << 20
 
 
@@ -72,7 +74,9 @@ def global_positions(df: DataFrame, order: list, out: str = "pos", partitions: i
 
     Rows are range-partitioned on ``order`` and sorted within each partition; the
     row id Spark assigns then encodes (partition, index in partition). Per-partition
-    counts (one row per partition) give each partition's starting position.
+    counts (one row per partition) give each partition's starting position. The
+    tagged rows are written to the shared folder first: range bounds are sampled, so
+    evaluating the partitioning twice would place rows differently.
     Rows tied on ``order`` get consecutive positions in any order.
     """
     spark = df.sparkSession
@@ -81,6 +85,9 @@ def global_positions(df: DataFrame, order: list, out: str = "pos", partitions: i
     tagged = sorted_rows.withColumn("__rid", F.monotonically_increasing_id()) \
         .withColumn("__part", F.shiftright(F.col("__rid"), 33)) \
         .withColumn("__local", F.col("__rid").bitwiseAND(F.lit((1 << 33) - 1)))
+    staged = new_folder(spark, "positions")
+    tagged.write.parquet(staged)
+    tagged = spark.read.schema(tagged.schema).parquet(staged)
     sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start"))

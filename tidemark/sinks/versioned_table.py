@@ -55,15 +55,8 @@ class TableSpec:
     identity: list[str]
     sort_columns: list[str] = field(default_factory=list)
     files_per_partition: int = 1
-    max_rows_per_file: int | None = 5_000_000
     file_format: str = "parquet"
 
-    def files_for(self, n_rows: int) -> int:
-        """Files for a version of ``n_rows`` rows: the configured count, more for very large keys."""
-        if not self.max_rows_per_file:
-            return self.files_per_partition
-        return max(self.files_per_partition, -(-int(n_rows) // self.max_rows_per_file))
-
     @property
     def data_columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
@@ -223,34 +216,21 @@ class VersionedTable:
 
     # ------------------------------------------------------------------ writes
 
-    def write_versions(self, content: DataFrame, file_counts: dict[tuple, int] | None = None) -> None:
+    def write_versions(self, content: DataFrame) -> None:
         """Write rows carrying ``partition_version`` into their version folders.
 
         Each written folder is replaced whole (dynamic partition overwrite). A
-        folder gets ``files_per_partition`` files, or ``file_counts[(keys...,
-        version)]`` when given; rows are spread over a folder's files by a hash of
-        the identity, so a hot key is written by several tasks, and each file is
-        sorted by the sort columns.
+        folder gets at most ``files_per_partition`` files whatever its size; rows are
+        spread over them by a hash of the identity, so a count above one lets several
+        tasks write a hot key. Each file is sorted by the sort columns.
         """
         spec = self.spec
         parts = spec.key_columns + [VERSION]
         rows = content.select(*spec.data_columns, F.col(VERSION).cast("int").alias(VERSION))
         ident_hash = F.xxhash64(*[F.col(c) for c in spec.identity])
-        several = {k: n for k, n in (file_counts or {}).items() if n > 1}
-        if several:
-            schema = T.StructType(list(spec.key_schema.fields) + [T.StructField(VERSION, T.IntegerType()),
-                                                                   T.StructField("__files", T.IntegerType())])
-            counts = self.spark.createDataFrame([k + (n,) for k, n in several.items()], schema)
-            counts = F.broadcast(counts) if len(several) <= MAX_BROADCAST_KEYS else counts
-            joined = rows.join(counts, null_safe_equal(rows, counts, spec.key_columns)
-                               & (rows[VERSION] == counts[VERSION]), "left")
-            rows = joined.select(*[rows[c] for c in rows.columns],
-                                 F.coalesce(counts["__files"], F.lit(spec.files_per_partition)).alias("__files"))
-            tasks = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), sum(several.values()))
-            rows = rows.repartition(tasks, *[F.col(c) for c in parts], F.pmod(ident_hash, F.col("__files"))) \
-                .drop("__files")
-        elif spec.files_per_partition > 1:
-            rows = rows.repartition(*[F.col(c) for c in parts], F.pmod(ident_hash, F.lit(spec.files_per_partition)))
+        if spec.files_per_partition > 1:
+            tasks = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), spec.files_per_partition)
+            rows = rows.repartition(tasks, *[F.col(c) for c in parts], F.pmod(ident_hash, F.lit(spec.files_per_partition)))
         else:
             rows = rows.repartition(*[F.col(c) for c in parts])
         rows = rows.sortWithinPartitions(*parts, *spec.sort_columns)
@@ -306,9 +286,7 @@ class VersionedTable:
         targets = self._versions_frame({tuple(d[c] for c in keys): d["new_version"] for d in dirty}) \
             .withColumnRenamed("live_version", "new_version")
         content = merge.merged_content(fresh, carried.drop(VERSION), targets, keys)
-        files = {tuple(d[c] for c in keys) + (d["new_version"],): spec.files_for(d["n_live"] + d["n_new"])
-                 for d in dirty}
-        self.write_versions(content, files)
+        self.write_versions(content)
 
         self.register([{c: d[c] for c in keys} | {VERSION: d["new_version"]} for d in dirty])
         top = {tuple(d[c] for c in keys): d["new_version"] for d in dirty}
@@ -330,9 +308,7 @@ class VersionedTable:
         """
         table = cls(spark, spec)
         rows = files.select(*spec.data_columns, F.col(VERSION).cast("int").alias(VERSION))
-        sizes = rows.groupBy(*spec.key_columns, VERSION).agg(F.count(F.lit(1)).alias("n")).collect()
-        counts = {tuple(r[c] for c in spec.key_columns) + (r[VERSION],): spec.files_for(r["n"]) for r in sizes}
-        table.write_versions(rows, counts)
+        table.write_versions(rows)
         cls.create(spark, spec)
         listed = [parse_spec_text(r[0], spec.key_schema)
                   for r in registrations.select(spec_column).distinct().collect()]
@@ -384,23 +360,17 @@ def _column_predicate(keys: list[dict], columns: list[str]) -> Column:
     return cond
 
 
-def key_predicate(keys: list[dict], columns: list[str]) -> Column:
-    """``(k1 <=> v1 AND k2 <=> v2) OR ...`` over literal key values."""
-    if len(columns) == 1:
-        c = columns[0]
-        values = sorted({k[c] for k in keys if k[c] is not None})
-        cond = F.col(c).isin(values) if values else F.lit(False)
-        if any(k[c] is None for k in keys):
-            cond = cond | F.col(c).isNull()
-        return cond
-    terms = []
-    for k in keys:
-        term = None
-        for c in columns:
-            t = F.col(c).eqNullSafe(F.lit(k[c]))
-            term = t if term is None else term & t
-        terms.append(term)
-    out = terms[0]
-    for t in terms[1:]:
-        out = out | t
-    return out
+def rows_with_keys(rows: DataFrame, keys: list[dict], columns: list[str]) -> DataFrame:
+    """Rows whose ``columns`` equal one of ``keys``, null equalling null.
+
+    A join, so any number of keys works; per-column value lists prune folders first.
+    """
+    if not keys:
+        return rows.where(F.lit(False))
+    schema = T.StructType([rows.schema[c] for c in columns])
+    for f in schema.fields:
+        f.nullable = True
+    wanted = rows.sparkSession.createDataFrame([tuple(k[c] for c in columns) for k in keys], schema)
+    pruned = rows.where(_column_predicate(keys, columns))
+    return pruned.join(F.broadcast(wanted) if len(keys) <= MAX_BROADCAST_KEYS else wanted,
+                       null_safe_equal(pruned, wanted, columns), "left_semi")

@@ -8,17 +8,13 @@ It can come from a Parquet copy of the log or from the Kafka source
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.joins import broadcast_if_small
 
 LOG_COLUMNS = ["topic", "partition", "offset", "key", "value", "log_time"]
-
-# Above this many ranges the scan joins a ranges frame instead of a literal predicate.
-MAX_LITERAL_RANGES = 512
+RANGE_SCHEMA = "topic string, partition int, from_offset long, until_offset long"
 
 
 def log_bounds(log: DataFrame, topic: str | None = None) -> DataFrame:
@@ -51,32 +47,22 @@ def require_topic(log_partitions: DataFrame, topic: str) -> None:
         raise ValueError(f"unknown topic {topic!r}")
 
 
-def _range_predicate(ranges: list) -> Column:
-    terms = [
-        (F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
-        & (F.col("offset") >= r["from_offset"]) & (F.col("offset") < r["until_offset"])
-        for r in ranges
-    ]
-    return reduce(lambda a, b: a | b, terms) if terms else F.lit(False)
-
-
 def scan_ranges(log: DataFrame, ranges: DataFrame | list) -> DataFrame:
     """Messages with ``from_offset <= offset < until_offset`` of their partition.
 
-    ``ranges`` holds ``topic, partition, from_offset, until_offset``. Offset ranges
-    are the one thing a run plans on the driver, so up to ``MAX_LITERAL_RANGES`` of
-    them become a literal predicate that Parquet can push down to row groups; more
-    become a range join against the ranges frame, broadcast after a size check.
+    ``ranges`` holds ``topic, partition, from_offset, until_offset``. The log is joined
+    with the ranges, broadcast after a size check. The topics and the lowest and highest
+    offset of all ranges are also a plain predicate, which Parquet applies to row groups.
     """
-    if isinstance(ranges, DataFrame):
-        rows = ranges.select("topic", "partition", "from_offset", "until_offset") \
-            .limit(MAX_LITERAL_RANGES + 1).collect()
-        if len(rows) > MAX_LITERAL_RANGES:
-            r = ranges.select("topic", "partition", "from_offset", "until_offset").alias("r")
-            m = log.alias("m")
-            cond = ((F.col("m.topic") == F.col("r.topic")) & (F.col("m.partition") == F.col("r.partition"))
-                    & (F.col("m.offset") >= F.col("r.from_offset")) & (F.col("m.offset") < F.col("r.until_offset")))
-            return m.join(broadcast_if_small(r), cond, "left_semi")
-        ranges = [r.asDict() for r in rows]
-    live = [r for r in ranges if r["until_offset"] > r["from_offset"]]
-    return log.where(_range_predicate(live))
+    if not isinstance(ranges, DataFrame):
+        rows = [(r["topic"], r["partition"], r["from_offset"], r["until_offset"]) for r in ranges]
+        ranges = log.sparkSession.createDataFrame(rows, RANGE_SCHEMA)
+    live = ranges.select("topic", "partition", "from_offset", "until_offset").where("until_offset > from_offset")
+    span = live.agg(F.collect_set("topic").alias("topics"), F.min("from_offset").alias("low"), F.max("until_offset").alias("high")).first()
+    if not span.topics:
+        return log.where(F.lit(False))
+    r = live.alias("r")
+    m = log.where(F.col("topic").isin(span.topics) & (F.col("offset") >= span.low) & (F.col("offset") < span.high)).alias("m")
+    cond = ((F.col("m.topic") == F.col("r.topic")) & (F.col("m.partition") == F.col("r.partition"))
+            & (F.col("m.offset") >= F.col("r.from_offset")) & (F.col("m.offset") < F.col("r.until_offset")))
+    return m.join(broadcast_if_small(r), cond, "left_semi")

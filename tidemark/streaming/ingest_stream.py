@@ -33,6 +33,9 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+# Log files read by one micro-batch.
+FILES_PER_BATCH = 64
+
 PROGRESS_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("n_read", T.LongType()),
@@ -83,6 +86,14 @@ def log_file_stream(spark: SparkSession, folder: str, file_glob: str, topic: str
     return reader.parquet(folder).where(F.col("topic") == topic)
 
 
+def stored_log(data: str) -> str:
+    """A pattern for the log table of a data folder, whether it is one file or a folder of files.
+
+    A plain path to a single file is refused as a streaming source; a pattern is not.
+    """
+    return f"{data.rstrip('/')}/profile_log.parque[t]"
+
+
 def ingest_log_stream(spark: SparkSession, data: str) -> DataFrame:
     """Stream the profile topic into the table, stop, restart from the checkpoint; list live ids."""
     table = restore_profiles(spark, data)
@@ -90,7 +101,7 @@ def ingest_log_stream(spark: SparkSession, data: str) -> DataFrame:
     checkpoint = new_folder(spark, "stream-checkpoint")
     quarantine = new_folder(spark, "stream-quarantine")
     for _ in range(2):
-        query = start_ingest_stream(log_file_stream(spark, data, "profile_log.parquet", PROFILE_TOPIC),
+        query = start_ingest_stream(log_file_stream(spark, stored_log(data), "*.parquet", PROFILE_TOPIC, FILES_PER_BATCH),
                                     registry, table, checkpoint, quarantine)
         query.awaitTermination()
         if query.exception() is not None:
@@ -110,7 +121,7 @@ def stream_progress_report(spark: SparkSession, data: str) -> DataFrame:
     quarantine = new_folder(spark, "stream-quarantine")
     progress = new_folder(spark, "stream-progress")
     for _ in range(2):
-        query = start_ingest_stream(log_file_stream(spark, data, "profile_log.parquet", PROFILE_TOPIC),
+        query = start_ingest_stream(log_file_stream(spark, stored_log(data), "*.parquet", PROFILE_TOPIC, FILES_PER_BATCH),
                                     registry, table, checkpoint, quarantine, progress=progress)
         query.awaitTermination()
         if query.exception() is not None:
