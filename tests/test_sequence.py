@@ -12,8 +12,9 @@ from tidemark.operators.sequence import global_positions, offset_gaps, rank_by_o
 def sample(seed=7):
     rnd = random.Random(seed)
     rows = []
-    for g in ["a", "b", "c"]:
-        offsets = sorted(rnd.sample(range(0, 200), 60 if g == "a" else 7))
+    for g in ["a", "b", "c", "far"]:
+        spread = 1 << 40 if g == "far" else 200        # "far": jumps much wider than the number of rows
+        offsets = sorted(rnd.sample(range(0, spread), 60 if g in ("a", "far") else 7))
         rows += [(g, o) for o in offsets]
     rows.append(("d", 5))                      # a group with one row
     return rows
@@ -23,7 +24,7 @@ def test_rank_by_offset_matches_brute_force(spark):
     rows = sample()
     df = spark.createDataFrame(rows, "g string, offset long")
     got = {(r.g, r.offset): (r["rank"], r.first) for r in
-           rank_by_offset(df, ["g"], chunk=4, first="first").collect()}
+           rank_by_offset(df, ["g"], chunks=9, first="first").collect()}
     for g in {r[0] for r in rows}:
         offs = sorted(o for k, o in rows if k == g)
         for i, o in enumerate(offs):
@@ -33,7 +34,7 @@ def test_rank_by_offset_matches_brute_force(spark):
 def test_offset_gaps_match_brute_force(spark):
     rows = sample(11)
     df = spark.createDataFrame(rows, "g string, offset long")
-    got = {r.g: r for r in offset_gaps(df, ["g"], chunk=5).collect()}
+    got = {r.g: r for r in offset_gaps(df, ["g"], chunks=9).collect()}
     for g in {r[0] for r in rows}:
         offs = sorted(o for k, o in rows if k == g)
         holes = [b - a - 1 for a, b in zip(offs, offs[1:]) if b - a > 1]

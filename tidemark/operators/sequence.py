@@ -1,9 +1,10 @@
 """Order-dependent measures over offsets that stay bounded under skew.
 
 Log partitions and groups of identical messages can be very large (one of them may
-hold a third of all rows), so nothing here sorts a whole group in one task. Offsets
-are cut into fixed-width chunks: windows run inside a chunk (at most ``chunk``
-offsets, hence rows) and only small per-chunk summaries are combined per group.
+hold a third of all rows), and offsets can jump far ahead, so nothing here sorts a
+whole group in one task. Rows are cut into chunks of similar size by range
+partitioning on group and offset: windows run inside a chunk, and only one summary per
+group and chunk is combined per group.
 """
 
 from __future__ import annotations
@@ -13,15 +14,22 @@ from pyspark.sql import functions as F
 
 from tidemark.session import new_folder
 
-DEFAULT_CHUNK = 1 << 20
 
+def _in_chunks(df: DataFrame, order: list, chunks: int | None) -> DataFrame:
+    """The rows with ``__chunk``, which rises with ``order``; equal rows share a chunk.
 
-def _chunk(offset: str, chunk: int):
-    return F.floor(F.col(offset) / F.lit(chunk)).cast("long")
+    Chunks hold about the same number of rows. They are written to the shared folder:
+    range bounds are sampled, so evaluating the partitioning twice would place rows differently.
+    """
+    n = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = df.repartitionByRange(n, *order).withColumn("__chunk", F.spark_partition_id())
+    staged = new_folder(df.sparkSession, "chunks")
+    placed.write.parquet(staged)
+    return df.sparkSession.read.schema(placed.schema).parquet(staged)
 
 
 def rank_by_offset(df: DataFrame, group: list[str], offset: str = "offset",
-                   chunk: int = DEFAULT_CHUNK, rank: str = "rank", first: str | None = None) -> DataFrame:
+                   chunks: int | None = None, rank: str = "rank", first: str | None = None) -> DataFrame:
     """Add the 1-based rank of each row within ``group`` by ``offset``.
 
     Offsets must be unique within a group. The rank is the number of rows in
@@ -29,7 +37,7 @@ def rank_by_offset(df: DataFrame, group: list[str], offset: str = "offset",
     rows are only ever joined on (group, chunk), so a huge group is spread over
     many tasks. With ``first``, also add the group's lowest offset.
     """
-    rows = df.withColumn("__chunk", _chunk(offset, chunk))
+    rows = _in_chunks(df, [*group, offset], chunks)
     sizes = rows.groupBy(*group, "__chunk").agg(F.count(F.lit(1)).alias("__n"), F.min(offset).alias("__lo"))
     before = Window.partitionBy(*group).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*group)
@@ -43,13 +51,13 @@ def rank_by_offset(df: DataFrame, group: list[str], offset: str = "offset",
 
 
 def offset_gaps(df: DataFrame, group: list[str], offset: str = "offset",
-                chunk: int = DEFAULT_CHUNK) -> DataFrame:
+                chunks: int | None = None) -> DataFrame:
     """Holes between consecutive present offsets of each group.
 
     Returns one row per group: first and last offset, message count, number of
     maximal runs of missing offsets, missing offsets in total and the longest run.
     """
-    rows = df.select(*group, offset).withColumn("__chunk", _chunk(offset, chunk))
+    rows = _in_chunks(df.select(*group, offset), [*group, offset], chunks)
     inside = Window.partitionBy(*group, "__chunk").orderBy(offset)
     local = rows.withColumn("__gap", F.col(offset) - F.lag(offset).over(inside) - 1)
     per_chunk = local.groupBy(*group, "__chunk").agg(

@@ -73,18 +73,20 @@ def duplicate_messages_report(spark: SparkSession, data: str) -> DataFrame:
 
     Copies are grouped within a partition by a SHA-256 fingerprint of the key
     bytes (a null key is its own value) and of the value bytes, so the log is
-    read once and only 64-byte fingerprints are shuffled. The fingerprints are
-    staged, and ranks are computed in offset chunks, so even a group of copies
-    holding a third of the log is spread over many tasks.
+    read once and only 64-byte fingerprints are shuffled. Only messages whose
+    fingerprint occurs again are ranked, in chunks of bounded size, so even a group
+    of copies holding a third of the log is spread over many tasks.
     """
     log = load(spark, data, "profile_log").where(F.col("value").isNotNull())
     key = F.coalesce(F.concat(F.lit(b"\x01"), F.col("key")), F.lit(b"\x00"))
     prints = log.select("topic", "partition", "offset",
-                        F.sha2(key, 256).alias("__key"), F.sha2(F.col("value"), 256).alias("__value"))
+                        F.unhex(F.sha2(key, 256)).alias("__key"), F.unhex(F.sha2(F.col("value"), 256)).alias("__value"))
     stage = new_folder(spark, "fingerprints")
     prints.write.parquet(stage)
     staged = spark.read.parquet(stage)
-    ranked = rank_by_offset(staged, ["topic", "partition", "__key", "__value"], first="first_offset")
+    same = ["topic", "partition", "__key", "__value"]
+    repeated = staged.groupBy(*same).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    ranked = rank_by_offset(staged.join(repeated, same, "left_semi"), same, first="first_offset")
     return ranked.where(F.col("rank") > 1).select(
         "topic", "partition", "offset", "first_offset", (F.col("rank") - 1).alias("copies_before"))
 

@@ -2,11 +2,10 @@
 
 A streaming log frame (Kafka, or new files landing in a log folder) is consumed
 with ``foreachBatch``: each micro-batch is decoded, its invalid messages are
-written to the quarantine under the micro-batch id, and its valid rows are merged
-insert-only into the versioned table. Progress lives in the checkpoint, so a
+added to the quarantine, and its valid rows are merged insert-only into the versioned table. Progress lives in the checkpoint, so a
 restart resumes after the last committed micro-batch; a micro-batch that is
 replayed after a failure merges to the same table state, because the merge is
-idempotent and the quarantine folder of a micro-batch is overwritten.
+idempotent and the quarantine takes each message once.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.operators.decode import LOG_COLUMNS, decode_messages
 from tidemark.plans.profiles import PROFILE_TOPIC, restore_profiles
 from tidemark.session import new_folder
+from tidemark.sinks.append_once import append_once
 from tidemark.sinks.versioned_table import VersionedTable
 from tidemark.sources.registry import SchemaRegistry
 from tidemark.sources.tables import load
@@ -52,7 +52,7 @@ def start_ingest_stream(stream: DataFrame, registry: SchemaRegistry, table: Vers
     """Start merging a streaming log frame into ``table``.
 
     With ``progress``, one row per micro-batch (rows read, set aside, added, versions
-    and rows written) is kept there, under the micro-batch id so a replay overwrites it.
+    and rows written) is kept there; a replayed micro-batch adds none.
     """
     spark = stream.sparkSession
     target = T.StructType(table.spec.schema.fields)
@@ -62,15 +62,14 @@ def start_ingest_stream(stream: DataFrame, registry: SchemaRegistry, table: Vers
         decoded = decode_messages(batch, registry, target, keep=LOG_COLUMNS)
         decoded.write.mode("overwrite").parquet(f"{stage}/decoded")
         staged = spark.read.parquet(f"{stage}/decoded")
-        staged.where(F.col("reason").isNotNull()).select(*LOG_COLUMNS, "reason", "schema_id") \
-            .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+        bad = staged.where(F.col("reason").isNotNull()).select(*LOG_COLUMNS, "reason", "schema_id")
+        append_once(bad, quarantine, ["topic", "partition", "offset"])
         result = table.save(staged.where(F.col("reason").isNull()), order=["partition", "offset"], stage=stage)
         if progress is not None:
             counts = staged.agg(F.count(F.lit(1)).alias("n"), F.count("reason").alias("bad")).first()
             row = (int(batch_id), int(counts.n), int(counts.bad), int(result.n_new), len(result.written),
                    int(result.rows_written))
-            spark.createDataFrame([row], PROGRESS_SCHEMA).coalesce(1).write.mode("overwrite") \
-                .parquet(f"{progress}/batch={batch_id}")
+            append_once(spark.createDataFrame([row], PROGRESS_SCHEMA).coalesce(1), progress, ["batch_id"])
 
     writer = stream.writeStream.foreachBatch(merge_micro_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
