@@ -91,3 +91,14 @@ def test_many_ranges_use_a_range_join(spark):
                                   "topic string, partition int, from_offset long, until_offset long")
     got = sorted((r.partition, r.offset) for r in scan_ranges(log, frame).collect())
     assert got == [(p, o) for p in range(600) if p % 2 for o in (1, 2)]
+
+
+def test_many_groups_commit_in_one_append_and_the_last_request_wins(spark):
+    offsets = OffsetLog.create(spark, new_folder(spark, "offsets"), spark.createDataFrame(
+        [(7, "g1", "t", 0, 90, T0), (8, "g1", "t", 1, 40, T0)], COMMIT_SCHEMA))
+    requests = [(2, "g1", "t", 0, 5), (1, "g1", "t", 0, 60), (3, "g2", "t", 0, 11)]
+    offsets.commit_in_order(spark.createDataFrame(
+        requests, "request_id long, consumer_group string, topic string, partition int, until_offset long"), ["request_id"])
+    got = {(r.consumer_group, r.partition): r.next_offset for r in offsets.positions().collect()}
+    assert got == {("g1", 0): 5, ("g1", 1): 40, ("g2", 0): 11}
+    assert sorted(r.commit_id for r in offsets.history().collect()) == [7, 8, 9, 10, 11]

@@ -13,10 +13,13 @@ rewind a group.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.operators.sequence import global_positions
 from tidemark.sources.log import declared_partitions, log_bounds, require_topic
 
 COMMIT_SCHEMA = T.StructType([
@@ -138,7 +141,7 @@ class OffsetLog:
         """Start a history at ``path``, optionally from existing commit rows."""
         rows = seed.select(*[F.col(f.name).cast(f.dataType) for f in COMMIT_SCHEMA.fields]) if seed is not None \
             else spark.createDataFrame([], COMMIT_SCHEMA)
-        rows.coalesce(1).write.mode("errorifexists").parquet(path)
+        rows.write.mode("errorifexists").parquet(path)
         return cls(spark, path)
 
     def history(self) -> DataFrame:
@@ -148,6 +151,24 @@ class OffsetLog:
         """The latest commit of every group and partition."""
         return latest_commits(self.history())
 
+    def _next(self) -> tuple[int, datetime]:
+        """The highest commit id so far, and a time no earlier than any commit."""
+        top = self.history().agg(F.max("commit_id").alias("id"), F.max("committed_at").alias("at")).first()
+        now = self.spark.range(1).select(F.current_timestamp().alias("now")).first().now
+        return int(top.id or 0), max(now, top.at) if top.at is not None else now
+
+    def commit_in_order(self, ranges: DataFrame, order: list[str]) -> None:
+        """Commit the ranges of many groups in one append.
+
+        ``ranges`` holds ``consumer_group, topic, partition, until_offset``; where a group
+        has several for a partition, the last by ``order`` is its position afterwards.
+        """
+        base, at = self._next()
+        numbered = global_positions(ranges, [*order, "consumer_group", "topic", "partition"], out="__n")
+        numbered.select((F.col("__n") + base).alias("commit_id"), "consumer_group", "topic", "partition",
+                        F.col("until_offset").alias("next_offset"), F.lit(at).alias("committed_at")) \
+            .write.mode("append").parquet(self.path)
+
     def commit(self, group: str, ranges: DataFrame | list) -> int:
         """Append one commit per range: ``next_offset = until_offset``.
 
@@ -158,10 +179,7 @@ class OffsetLog:
             ranges = [r.asDict() for r in ranges.select("topic", "partition", "until_offset").collect()]
         if not ranges:
             return 0
-        top = self.history().agg(F.max("commit_id").alias("id"), F.max("committed_at").alias("at")).first()
-        base = int(top.id or 0)
-        now = self.spark.range(1).select(F.current_timestamp().alias("now")).first().now
-        at = max(now, top.at) if top.at is not None else now
+        base, at = self._next()
         rows = [(base + i + 1, group, r["topic"], int(r["partition"]), int(r["until_offset"]), at)
                 for i, r in enumerate(sorted(ranges, key=lambda r: (r["topic"], r["partition"])))]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)

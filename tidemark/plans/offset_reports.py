@@ -68,12 +68,12 @@ def start_from_offsets(spark: SparkSession, data: str) -> DataFrame:
     log = load(spark, data, "profile_log")
     requests = load(spark, data, "replay_requests").select(
         "request_id", "consumer_group", "topic", "partition", "start_offset")
-    planned = _frozen(spark, plan_from_requests(log, requests))
+    stage = new_folder(spark, "requests")
+    plan_from_requests(log, requests).write.parquet(stage)
+    planned = spark.read.parquet(stage)
     counted = count_in_ranges(log, planned, ["request_id"], "from_offset", "until_offset")
     offsets = OffsetLog.create(spark, new_folder(spark, "offsets"), load(spark, data, "offset_commits"))
-    for r in planned.select("request_id", "consumer_group").distinct().orderBy("request_id").collect():
-        listed = planned.where((F.col("request_id") == r.request_id)).select("topic", "partition", "until_offset")
-        offsets.commit(r.consumer_group, listed)
+    offsets.commit_in_order(planned, ["request_id"])
     return counted.select("request_id", "topic", "partition", "from_offset", "until_offset", "n_messages")
 
 
@@ -98,7 +98,7 @@ def latest_committed_positions(spark: SparkSession, data: str) -> DataFrame:
 def batch_message_count(spark: SparkSession, data: str) -> DataFrame:
     """Size of the capped batch per topic, and the backlog the cap leaves."""
     log = load(spark, data, "profile_log")
-    planned = _plan(spark, data, PROFILE_LOADER, EARLIEST, SHIPPED_CAP).cache()
+    planned = _frozen(spark, _plan(spark, data, PROFILE_LOADER, EARLIEST, SHIPPED_CAP))
     inside = scan_ranges(log, planned).groupBy("topic").agg(F.count(F.lit(1)).alias("n_messages"))
     sizes = planned.groupBy("topic").agg(
         F.sum(F.col("until_offset") - F.col("from_offset")).cast("long").alias("offset_span"),
@@ -130,8 +130,7 @@ def consumer_lag(spark: SparkSession, data: str) -> DataFrame:
     return counted.select(
         "consumer_group", "topic", "partition", "position", "log_end",
         lag.alias("lag_offsets"), "lag_messages",
-        F.ceil(lag / F.lit(SHIPPED_CAP)).cast("long").alias("runs_to_drain"),
-    )
+    ).withColumn("runs_to_drain", F.expr(f"lag_offsets div {SHIPPED_CAP} + int(lag_offsets % {SHIPPED_CAP} > 0)"))
 
 
 def out_of_range_positions(spark: SparkSession, data: str) -> DataFrame:
