@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fit(rows: DataFrame, features: list[str], label: str, trees: int = 8, depth: int = 3) -> GBTClassificationModel | None:
-    """Boosted trees for a 0/1 label; none when the rows lack one of its values."""
+def fit(rows: DataFrame, features: list[str], label: str, trees: int = 8, depth: int = 3, leaf: int = 1) -> GBTClassificationModel | None:
+    """Boosted trees for a 0/1 label, with at least ``leaf`` rows to a leaf; none when the rows lack one of its values."""
     if rows.select(label).distinct().count() < 2:
         return None
     assembled = VectorAssembler(inputCols=features, outputCol="features").transform(rows).select("features", label)
-    return GBTClassifier(labelCol=label, maxIter=trees, maxDepth=depth, maxBins=32, seed=5).fit(assembled)
+    return GBTClassifier(labelCol=label, maxIter=trees, maxDepth=depth, maxBins=32, minInstancesPerNode=leaf, seed=5).fit(assembled)
 
 
 def probability(model: GBTClassificationModel, features: list[Callable[[], Column]]) -> Column:

@@ -3,9 +3,11 @@
 Four kinds have strict formats and checks: e-mail and IP addresses, payment cards and
 international phone numbers. They are always reported. Beyond them, loose generators
 propose overlapping candidates: anything that looks like an address, a number in groups
-or a credential. Boosted trees score each candidate by its format and context. They learn
-from candidates that overlap a strict finding against those that don't, so they pick up
-the near misses: mistyped cards, phone numbers without a country code, shortened addresses.
+or a credential. A candidate counts as personal when the words before it name it ("token =",
+"call") or when it is a near miss: a mistyped card, a phone number without a country code,
+a shortened address. Boosted trees learn the format of these and of strict findings against
+that of all other candidates and of ordinary words, and so find the same kind of data where
+no word names it.
 
 Positions count code points from 0; ends are exclusive.
 """
@@ -34,7 +36,17 @@ LOOSE = [
     ("number", None, r"(?<![0-9A-Za-z])[+(]?[0-9](?:[ ().-]{0,2}[0-9]){6,29}+"),
     ("credential", None, r"(?<![0-9A-Za-z])(?=[A-Za-z_/+-]{0,40}[0-9])[A-Za-z0-9_/+-]{16,64}+"),
 ]
-FEATURES = ["length", "digits", "letters", "capitals", "at_signs", "dots", "separators", "plus", "after_mark", "before_space"]
+_LINK = r"""[\s"'*_-]{0,4}(?:is|no\.?|number|[:=#]|:=|=>)?[\s"'(]{0,3}$"""
+#: By kind of candidate: the end of the text before one that is named, and the whole of a near miss.
+SIGNS = {
+    "address": (rf"(?i)\b(?:e-?mail|contact|write to){_LINK}", r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+\W*$"),
+    "number": (rf"(?i)\b(?:phone|tel|telephone|fax|mobile|call|card|visa|mastercard){_LINK}",
+               r"^(?:[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}|(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})$"),
+    "credential": (rf"(?i)(?:token|secret|passw(?:or)?d|pwd|api[ _-]?key|access[ _-]?key|private[ _-]?key|bearer|credentials?){_LINK}", None),
+}
+CONTEXT = 32
+ORDINARY_WORDS = 10
+FEATURES = ["length", "digits", "letters", "capitals", "at_signs", "dots", "separators", "plus", "digit_runs"]
 
 
 def _count(value: Column, characters: str) -> Column:
@@ -62,16 +74,17 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _matches(text: Column, kind: str, needs: str | None, pattern: str) -> Column:
-    """Leftmost matches that don't overlap: ``kind, start, end, value, before`` (the character before)."""
+    """Leftmost matches that don't overlap: ``kind, start, end, value, before`` (up to 32 characters before)."""
     marked = F.split(F.regexp_replace(text, pattern, f"{_OPEN}$0{_CLOSE}"), _OPEN, -1)
     none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string,before:string>>")
-    start = F.struct(F.length(F.get(marked, F.lit(0))).alias("at"), F.substring(F.get(marked, F.lit(0)), -1, 1).alias("last"), none.alias("found"))
+    start = F.struct(F.length(F.get(marked, F.lit(0))).alias("at"), F.right(F.get(marked, F.lit(0)), F.lit(CONTEXT)).alias("last"), none.alias("found"))
 
     def add(done: Column, part: Column) -> Column:
         value = F.substring_index(part, _CLOSE, 1)
         own = F.struct(F.lit(kind).alias("kind"), done["at"].alias("start"), (done["at"] + F.length(value)).alias("end"),
                        value.alias("value"), done["last"].alias("before"))
-        return F.struct((done["at"] + F.length(part) - 1).alias("at"), F.substring(part, -1, 1).alias("last"),
+        last = F.right(F.concat(done["last"], F.translate(part, _CLOSE, "")), F.lit(CONTEXT))
+        return F.struct((done["at"] + F.length(part) - 1).alias("at"), last.alias("last"),
                         F.concat(done["found"], F.array(own)).alias("found"))
 
     found = F.aggregate(F.slice(marked, F.lit(2), F.greatest(F.size(marked), F.lit(1))), start, add, lambda done: done["found"])
@@ -84,7 +97,16 @@ def _features(c: Column) -> list:
     return [lambda: F.length(value), lambda: _count(value, "0123456789"),
             lambda: F.length(F.regexp_replace(value, "[^A-Za-z]", "")), lambda: F.length(F.regexp_replace(value, "[^A-Z]", "")),
             lambda: _count(value, "@"), lambda: _count(value, "."), lambda: _count(value, " ()-"), lambda: _count(value, "+"),
-            lambda: F.when(c["before"].isin("=", ":", '"'), 1).otherwise(0), lambda: F.when(c["before"] == " ", 1).otherwise(0)]
+            lambda: F.length(F.regexp_replace(value, "[0-9]+", "0")) - F.length(F.regexp_replace(value, "[0-9]", ""))]
+
+
+def _signed(c: Column) -> Column:
+    """Whether a candidate is named by the text before it or is a near miss."""
+    found = F.lit(False)
+    for kind, (named, near) in SIGNS.items():
+        sign = c["before"].rlike(named)
+        found = found | ((c["kind"] == kind) & (sign | c["value"].rlike(near) if near else sign))
+    return found
 
 
 def _overlaps(c: Column, spans: Column) -> Column:
@@ -104,34 +126,47 @@ def _strict(docs: DataFrame, text: str) -> DataFrame:
 
 
 def _candidates(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("__loose", F.concat(*(_matches(F.col("__clean"), *x) for x in LOOSE)))
+    """Add ``__loose``; of a number and a credential in the same place, the number."""
+    for kind, needs, pattern in LOOSE:
+        docs = docs.withColumn(f"__{kind}", _matches(F.col("__clean"), kind, needs, pattern))
+    other = F.filter("__credential", lambda c: ~F.exists("__number", lambda n: (n["start"] == c["start"]) & (n["end"] == c["end"])))
+    return docs.withColumn("__loose", F.concat("__address", "__number", other))
+
+
+def _ordinary_words(docs: DataFrame) -> DataFrame:
+    """Some words of each text that no pattern finds anything in, as ``c`` like a candidate."""
+    word = F.explode(F.slice(F.split("__clean", r"\s+", ORDINARY_WORDS + 1), 1, ORDINARY_WORDS)).alias("value")
+    patterns = "|".join(pattern for _, _, pattern in LOOSE)
+    return docs.select(word).filter((F.col("value") != "") & ~F.col("value").rlike(patterns)).select(F.struct("value").alias("c"))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", training_documents: int = 5000, threshold: float = 0.8) -> DataFrame:
     """Add ``n_email, n_ip, n_card, n_phone``, the strict findings ``base_spans`` and all findings ``spans``.
 
     Spans are arrays of ``kind, start, end``: strict ones by kind as listed, then start;
-    in ``spans`` the candidates that score at least ``threshold`` follow, under the kinds
-    ``address``, ``number`` and ``credential``. The trees learn from the candidates in about
+    in ``spans`` the candidates follow that are named, near misses or score at least
+    ``threshold``, under the kinds ``address``, ``number`` and ``credential``. The trees learn from the candidates in about
     ``training_documents`` documents, chosen by the hash of their text. A null text has no
     findings.
     """
     total = docs.count()
     share = min(1.0, training_documents / max(total, 1))
     chosen = F.pmod(F.xxhash64(F.col(text)), F.lit(1_000_000)) < int(share * 1_000_000)
-    training = (_candidates(_strict(docs.filter(chosen).select(text).distinct(), text))
-                .select("__base", F.explode("__loose").alias("c"))
-                .select(*(f().cast("double").alias(n) for n, f in zip(FEATURES, _features(F.col("c")))),
-                        _overlaps(F.col("c"), F.col("__base")).cast("int").alias("label")))
-    model = boosted_trees.fit(training.persist(), FEATURES, "label")
+    sample = _candidates(_strict(docs.filter(chosen).select(text).distinct(), text))
+
+    def rows(candidates: DataFrame, label: Column) -> DataFrame:
+        return candidates.select(*(f().cast("double").alias(n) for n, f in zip(FEATURES, _features(F.col("c")))), label.cast("int").alias("label"))
+
+    personal = _signed(F.col("c")) | _overlaps(F.col("c"), F.col("__base"))
+    training = rows(sample.select("__base", F.explode("__loose").alias("c")), personal).unionByName(rows(_ordinary_words(sample), F.lit(0)))
+    model = boosted_trees.fit(training.persist(), FEATURES, "label", leaf=25)
     training.unpersist()
 
-    found = _strict(docs, text)
-    if model is None:
-        found = found.withColumn("__added", F.slice("__base", 1, 0))
-    else:
-        found = _candidates(found).withColumn("__added", F.filter("__loose", lambda c: ~_overlaps(c, F.col("__base"))))
-        found = found.withColumn("__added", F.filter("__added", lambda c: boosted_trees.probability(model, _features(c)) >= threshold))
+    def added(c: Column) -> Column:
+        return _signed(c) if model is None else _signed(c) | (boosted_trees.probability(model, _features(c)) >= threshold)
+
+    found = _candidates(_strict(docs, text)).withColumn("__added", F.filter("__loose", lambda c: ~_overlaps(c, F.col("__base"))))
+    found = found.withColumn("__added", F.filter("__added", added))
 
     def plain(spans: str) -> Column:
         return F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
