@@ -23,18 +23,18 @@ _OPEN, _CLOSE, _OTHER = "\u0001", "\u0002", "\u0003"
 _LOCAL = r"[A-Za-z0-9._%+-]"
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
-#: Kind, what a text must contain, and the pattern. The lookbehinds and possessive
+#: Kind, a character or pattern that every match contains, and the pattern. The lookbehinds and possessive
 #: quantifiers change no match; they keep long runs from being tried at every position.
 STRICT = [
     ("email", "@", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++"),
     ("ip", ".", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"),
-    ("card", None, r"[0-9](?:[ -]?[0-9])++"),
+    ("card", "[0-9][ -]?[0-9]", r"[0-9](?:[ -]?[0-9])++"),
     ("phone", "+", r"\+[0-9][ ().0-9-]+[0-9]"),
 ]
 LOOSE = [
     ("address", "@", r"(?<!\S)[^\s@]++@[^\s@]++"),
-    ("number", None, r"(?<![0-9A-Za-z])[+(]?[0-9](?:[ ().-]{0,2}[0-9]){6,29}+"),
-    ("credential", None, r"(?<![0-9A-Za-z])(?=[A-Za-z_/+-]{0,40}[0-9])[A-Za-z0-9_/+-]{16,64}+"),
+    ("number", "[0-9][ ().-]{0,2}[0-9]", r"(?<![0-9A-Za-z])[+(]?[0-9](?:[ ().-]{0,2}[0-9]){6,29}+"),
+    ("credential", "[0-9]", r"(?<![0-9A-Za-z])(?=[A-Za-z_/+-]{0,40}[0-9])[A-Za-z0-9_/+-]{16,64}+"),
 ]
 _LINK = r"""[\s"'*_-]{0,4}(?:is|no\.?|number|[:=#]|:=|=>)?[\s"'(]{0,3}$"""
 #: By kind of candidate: the end of the text before one that is named, and the whole of a near miss.
@@ -73,7 +73,7 @@ def _valid(kind: str, value: Column) -> Column:
     return digits.between(8, 15) if kind == "phone" else F.lit(True)
 
 
-def _matches(text: Column, kind: str, needs: str | None, pattern: str) -> Column:
+def _matches(text: Column, kind: str, needs: str, pattern: str) -> Column:
     """Leftmost matches that don't overlap: ``kind, start, end, value, before`` (up to 32 characters before)."""
     marked = F.split(F.regexp_replace(text, pattern, f"{_OPEN}$0{_CLOSE}"), _OPEN, -1)
     none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string,before:string>>")
@@ -88,7 +88,7 @@ def _matches(text: Column, kind: str, needs: str | None, pattern: str) -> Column
                         F.concat(done["found"], F.array(own)).alias("found"))
 
     found = F.aggregate(F.slice(marked, F.lit(2), F.greatest(F.size(marked), F.lit(1))), start, add, lambda done: done["found"])
-    present = text.contains(needs) if needs else text.rlike("[0-9]{2}")
+    present = text.contains(needs) if len(needs) == 1 else text.rlike(needs)
     return F.when(present, found).otherwise(none)
 
 
