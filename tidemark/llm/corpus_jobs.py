@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (byte_bpe, decontaminate, language_id, near_duplicates, perplexity, personal_data,
-                          quality_rules, token_files, toxicity, url_rules)
+from tidemark.llm import (byte_bpe, decontaminate, language_id, near_duplicates, periodic_runs, perplexity, personal_data,
+                          quality_rules, source_mix, token_alignment, token_files, toxicity, url_rules)
+from tidemark.llm.components import staged
 from tidemark.llm.labels import fold
 from tidemark.session import new_folder
 from tidemark.sources.tables import load
@@ -96,3 +97,33 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Rule counts of every document and whether it passes the rules and resembles trusted text."""
     return quality_rules.quality_rules(load(spark, folder, "documents"), load(spark, folder, "labels"), keep=["doc_id"])
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers group in every document, and how well the corpus supports its links."""
+    aligned = token_alignment.align_tokens(load(spark, folder, "documents"), keep=["doc_id"])
+    digest = F.when(F.col("groups") != "", F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    aligned = staged(aligned.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "n_a", "n_b",
+                                    "n_groups", "links", digest.alias("groups_sha256")), "aligned")
+    pairs = staged(token_alignment.linked_pairs(aligned), "pairs")
+    support = token_alignment.link_support(aligned, pairs, "row")
+    counts = (F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("n_links", "n_best", "count_sum"))
+    return aligned.drop("links").join(support, "row", "left").select("doc_id", "n_a", "n_b", "n_groups", *counts, "groups_sha256")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of all sources, weighing 1, 2 and 3 in turn, takes."""
+    mix = source_mix.mix_sources(load(spark, folder, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Periodic passages of ``doc_id, text``: their number, the longest one, and digests of all and of the collapsed text."""
+    found = periodic_runs.periodic_runs(docs, keep=["doc_id"])
+    ranked = F.transform("runs", lambda r: F.struct(-r["length"], r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length")))
+    longest = F.array_min(ranked)
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), *(F.col(f"longest.{c}").alias(c) for c in ("start", "length", "period")),
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
