@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import duckdb
 import pytest
 from pyspark.sql import types as T
 
-from tidemark.plans import decode_reports, ingest_jobs, oracle_sql
+from tidemark.plans import decode_reports, ingest_jobs, oracle_sql, profile_history_jobs
 from tidemark.plans.profiles import ACCOUNT_SCHEMA, ACCOUNT_TOPIC
 
 from .compare import TABLES, norm
@@ -19,6 +20,9 @@ QUERIES = {
     "replay_from_offsets": ingest_jobs.replay_from_offsets,
     "rebuild_table_from_log": ingest_jobs.rebuild_table_from_log,
     "ingest_account_events": ingest_jobs.ingest_account_events,
+    "redrive_quarantine": ingest_jobs.redrive_quarantine,
+    "current_profiles": profile_history_jobs.current_profiles,
+    "enrich_account_events": profile_history_jobs.enrich_account_events,
 }
 STATEMENTS = oracle_sql.statements_over_decoded()
 
@@ -30,6 +34,7 @@ def staged(request, spark, data_root, tmp_path_factory):
     decode_reports.decode_to_table_rows(spark, folder).write.parquet(str(out / "profiles"))
     accounts = decode_reports.decoded_log(spark, folder, T.StructType(ACCOUNT_SCHEMA.fields), ACCOUNT_TOPIC)
     accounts.drop("schema_id").write.parquet(str(out / "accounts"))
+    profile_history_jobs.profile_states(spark, folder).write.parquet(str(out / "states"))
     return folder, out
 
 
@@ -46,6 +51,7 @@ def test_ingest_matches_sql(spark, staged, name):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
     con.execute(f"CREATE VIEW decoded_profiles AS SELECT * FROM read_parquet('{out}/profiles/*.parquet')")
     con.execute(f"CREATE VIEW decoded_accounts AS SELECT * FROM read_parquet('{out}/accounts/*.parquet')")
-    want = sorted(tuple(norm(v) for v in r) for r in con.execute(STATEMENTS[name]).fetchall())
-    got = sorted(tuple(norm(v) for v in r) for r in QUERIES[name](spark, folder).collect())
-    assert got == want
+    con.execute(f"CREATE VIEW decoded_states AS SELECT * FROM read_parquet('{out}/states/*.parquet')")
+    want = Counter(tuple(norm(v) for v in r) for r in con.execute(STATEMENTS[name]).fetchall())
+    got = Counter(tuple(norm(v) for v in r) for r in QUERIES[name](spark, folder).collect())
+    assert not got - want and not want - got

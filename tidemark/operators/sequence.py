@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.session import new_folder
 
 
-def _in_chunks(df: DataFrame, order: list, chunks: int | None) -> DataFrame:
+def in_chunks(df: DataFrame, order: list, chunks: int | None) -> DataFrame:
     """The rows with ``__chunk``, which rises with ``order``; equal rows share a chunk.
 
     Chunks hold about the same number of rows. They are written to the shared folder:
@@ -37,7 +37,7 @@ def rank_by_offset(df: DataFrame, group: list[str], offset: str = "offset",
     rows are only ever joined on (group, chunk), so a huge group is spread over
     many tasks. With ``first``, also add the group's lowest offset.
     """
-    rows = _in_chunks(df, [*group, offset], chunks)
+    rows = in_chunks(df, [*group, offset], chunks)
     sizes = rows.groupBy(*group, "__chunk").agg(F.count(F.lit(1)).alias("__n"), F.min(offset).alias("__lo"))
     before = Window.partitionBy(*group).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*group)
@@ -57,7 +57,7 @@ def offset_gaps(df: DataFrame, group: list[str], offset: str = "offset",
     Returns one row per group: first and last offset, message count, number of
     maximal runs of missing offsets, missing offsets in total and the longest run.
     """
-    rows = _in_chunks(df.select(*group, offset), [*group, offset], chunks)
+    rows = in_chunks(df.select(*group, offset), [*group, offset], chunks)
     inside = Window.partitionBy(*group, "__chunk").orderBy(offset)
     local = rows.withColumn("__gap", F.col(offset) - F.lag(offset).over(inside) - 1)
     per_chunk = local.groupBy(*group, "__chunk").agg(

@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 from tidemark.operators import merge
 from tidemark.operators.partitions import DEFAULT_PARTITION, VERSION, null_safe_equal
 from tidemark.session import new_folder
+from tidemark.sinks.batch_journal import BatchJournal
 
 # Key lists up to this size (known on the driver) are broadcast to the executors.
 MAX_BROADCAST_KEYS = 1_000_000
@@ -106,6 +107,12 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, spec: TableSpec):
         self.spark = spark
         self.spec = spec
+        #: Version folders that this object wrote, as (keys..., version): the only ones whose files may be removed.
+        self.made: set[tuple] = set()
+
+    def made_it(self, version: dict) -> bool:
+        """Whether this object wrote the folder of a ``keys..., partition_version`` dict."""
+        return tuple(version[c] for c in self.spec.key_columns + [VERSION]) in self.made
 
     # ------------------------------------------------------------------ catalog
 
@@ -188,6 +195,10 @@ class VersionedTable:
         """Rows of every *registered* version, read with the catalog schema."""
         return self.spark.table(self.spec.name)
 
+    def files(self) -> DataFrame:
+        """Rows of every version folder in storage, registered or not."""
+        return self.spark.read.schema(self.spec.full_schema).format(self.spec.file_format).load(self.spec.location)
+
     def _versions_frame(self, versions: dict[tuple, int]) -> DataFrame:
         schema = T.StructType(list(self.spec.key_schema.fields) + [T.StructField("live_version", T.IntegerType())])
         frame = self.spark.createDataFrame([k + (v,) for k, v in versions.items()], schema)
@@ -238,12 +249,28 @@ class VersionedTable:
          .mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).save(spec.location))
 
-    def save(self, batch: DataFrame, order: list[str] | None = None, stage: str | None = None) -> SaveResult:
+    def publish(self, content: DataFrame, versions: dict[tuple, int]) -> None:
+        """Write the full content of some keys as new versions and make these the live ones.
+
+        New versions are registered before lower ones are unregistered.
+        """
+        keys = self.spec.key_columns
+        targets = self._versions_frame(versions).withColumnRenamed("live_version", VERSION)
+        self.write_versions(content.join(targets, null_safe_equal(content, targets, keys)).select(
+            *(content[c] for c in content.columns), targets[VERSION]))
+        self.made |= {(*k, v) for k, v in versions.items()}
+        self.register([dict(zip(keys, k)) | {VERSION: v} for k, v in versions.items()])
+        self.unregister([r for r in self.registrations()
+                         if r[VERSION] < versions.get(tuple(r[c] for c in keys), r[VERSION])])
+
+    def save(self, batch: DataFrame, order: list[str] | None = None, stage: str | None = None,
+             journal: BatchJournal | None = None, number: int | None = None) -> SaveResult:
         """Merge ``batch`` insert-only; see the module docstring for the steps.
 
         ``order`` names the columns whose lowest value picks the surviving copy of
         an identity (for example the log partition and offset it was read from);
         copies at the same position are told apart by their key, then by content.
+        With a ``journal``, the batch is noted there under ``number`` and can be withdrawn later.
         """
         spec = self.spec
         keys, ident = spec.key_columns, spec.identity
@@ -253,8 +280,9 @@ class VersionedTable:
         rows = merge.normalise_keys(batch.select(*[F.col(c) for c in spec.data_columns + extra]), keys)
         ranking = (order or []) + [c for c in keys if c not in (order or [])] if order else None
         unique = merge.dedup(rows, ident, ranking).select(*spec.data_columns)
-        unique.write.mode("overwrite").parquet(f"{stage}/unique")
-        unique = spark.read.schema(spec.schema).parquet(f"{stage}/unique")
+        offered = journal.offered_folder(number) if journal else f"{stage}/unique"
+        unique.write.mode("overwrite").parquet(offered)
+        unique = spark.read.schema(spec.schema).parquet(offered)
 
         touched = [r.asDict() for r in merge.touched_keys(unique, keys).collect()]
         result = SaveResult(touched=touched, n_unique=sum(t["n_rows"] for t in touched))
@@ -265,6 +293,8 @@ class VersionedTable:
         fresh = merge.new_rows(unique, live, keys, ident)
         fresh.write.mode("overwrite").parquet(f"{stage}/new_rows")
         fresh = spark.read.schema(spec.schema).parquet(f"{stage}/new_rows")
+        if journal:
+            journal.record_added(number, fresh)
 
         # One job counts new rows and live rows of every touched key (live rows by key columns only).
         counts = fresh.select(*keys, F.lit(1).alias("n_new"), F.lit(0).alias("n_live")).unionByName(
@@ -283,15 +313,7 @@ class VersionedTable:
         result.n_new = sum(d["n_new"] for d in dirty)
         result.written = dirty
 
-        targets = self._versions_frame({tuple(d[c] for c in keys): d["new_version"] for d in dirty}) \
-            .withColumnRenamed("live_version", "new_version")
-        content = merge.merged_content(fresh, carried.drop(VERSION), targets, keys)
-        self.write_versions(content)
-
-        self.register([{c: d[c] for c in keys} | {VERSION: d["new_version"]} for d in dirty])
-        top = {tuple(d[c] for c in keys): d["new_version"] for d in dirty}
-        self.unregister([r for r in self.registrations()
-                         if tuple(r[c] for c in keys) in top and r[VERSION] < top[tuple(r[c] for c in keys)]])
+        self.publish(fresh.unionByName(carried.drop(VERSION)), {tuple(d[c] for c in keys): d["new_version"] for d in dirty})
         return result
 
     # ------------------------------------------------------------------ restore
@@ -309,6 +331,7 @@ class VersionedTable:
         table = cls(spark, spec)
         rows = files.select(*spec.data_columns, F.col(VERSION).cast("int").alias(VERSION))
         table.write_versions(rows)
+        table.made = {tuple(r) for r in rows.select(*spec.key_columns, VERSION).distinct().collect()}
         cls.create(spark, spec)
         listed = [parse_spec_text(r[0], spec.key_schema)
                   for r in registrations.select(spec_column).distinct().collect()]
