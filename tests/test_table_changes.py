@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -107,3 +108,23 @@ def test_the_newest_row_replaces_and_moves(spark):
     assert {(r.id, int(r.amount), r.group_id, r[VERSION]) for r in table.live().collect()} == {
         (1, 8, None, 1), (2, 1, 1, 2), (3, 1, 2, 1), (None, 1, 2, 1), (4, 4, 5, 1)}
     assert table_changes.upsert(table, rows, ["pos"]) == []
+
+
+def test_saves_count_and_read_only_what_they_need(spark):
+    table = new_table(spark)
+    table.save(batch(spark, [(i, Decimal(1), i, i % 2) for i in range(10)]), order=["pos"])
+    result = table.save(batch(spark, [(50, Decimal(1), 0, 0), (None, Decimal(1), 1, 0), (3, Decimal(1), 2, 1)]), order=["pos"])
+    assert [(w["group_id"], w["n_live"], w["n_new"]) for w in result.written] == [(0, 5, 2)]
+    assert table.sizes[0, 2] == 7
+    later_run = VersionedTable(spark, table.spec)
+    result = later_run.save(batch(spark, [(51, Decimal(1), 0, 0), (None, Decimal(1), 1, 0)]), order=["pos"])
+    assert [(w["n_live"], w["n_new"]) for w in result.written] == [(7, 1)]
+
+
+def test_a_large_group_is_written_as_several_sorted_files(spark):
+    spec = replace(new_table(spark).spec, rows_per_file=20)
+    table = VersionedTable(spark, spec)
+    table.save(batch(spark, [(i, Decimal(1), i, None if i < 100 else i) for i in range(105)]), order=["pos"])
+    files = table.files().groupBy("group_id", F.col("_metadata.file_path").alias("file")).count().collect()
+    assert 3 <= sum(f.group_id is None for f in files) <= 5 and sum(f.group_id is not None for f in files) == 5
+    assert table.live().count() == 105

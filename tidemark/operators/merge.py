@@ -46,7 +46,7 @@ def dedup(df: DataFrame, identity: list[str], order: list[str] | None = None,
           count_column: str | None = None) -> DataFrame:
     """One row per identity (null equals null); the lowest ``order`` survives.
 
-    Implemented as a hash aggregate with ``min_by`` so the survivor is chosen
+    Implemented as an aggregate with ``min_by`` so the survivor is chosen
     map-side first: a hot identity never gathers all its rows in one task. Rows
     tied on ``order`` are broken by a hash of the whole row, so the same input
     always keeps the same survivor and a replayed batch dedups the same way.
@@ -77,9 +77,9 @@ def normalise_keys(df: DataFrame, key_columns: list[str]) -> DataFrame:
     return out
 
 
-def touched_keys(batch: DataFrame, key_columns: list[str]) -> DataFrame:
-    """Distinct partition keys of a batch with their row counts."""
-    return batch.groupBy(*key_columns).agg(F.count(F.lit(1)).alias("n_rows"))
+def touched_keys(batch: DataFrame, key_columns: list[str], *measures: "F.Column") -> DataFrame:
+    """Distinct partition keys of a batch with their row counts and any further aggregates."""
+    return batch.groupBy(*key_columns).agg(F.count(F.lit(1)).alias("n_rows"), *measures)
 
 
 def classify(touched: DataFrame, registered: DataFrame, key_columns: list[str]) -> DataFrame:

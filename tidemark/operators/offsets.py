@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from tidemark.operators.sequence import global_positions
 from tidemark.sources.log import declared_partitions, log_bounds, require_topic
+from tidemark.sources.log_index import LogIndex
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("commit_id", T.LongType()),
@@ -70,9 +71,12 @@ def capped_until(from_offset: Column, log_end: Column, cap: int | None) -> Colum
     return from_offset + F.least(log_end - from_offset, F.lit(int(cap)).cast("long"))
 
 
-def partition_bounds(log: DataFrame, declared: DataFrame, topic: str | None = None) -> DataFrame:
-    """Declared partitions with first offset and log end; both 0 for an empty partition."""
-    bounds = log_bounds(log, topic)
+def partition_bounds(log: DataFrame, declared: DataFrame, topic: str | None = None, index: LogIndex | None = None) -> DataFrame:
+    """Declared partitions with first offset and log end; both 0 for an empty partition.
+
+    With an ``index`` of the log, only files that it lacks are read.
+    """
+    bounds = index.bounds(log, topic) if index else log_bounds(log, topic)
     return (
         declared.join(bounds, ["topic", "partition"], "left")
         .select("topic", "partition",
@@ -83,17 +87,18 @@ def partition_bounds(log: DataFrame, declared: DataFrame, topic: str | None = No
 
 
 def plan_ranges(log: DataFrame, log_partitions: DataFrame, commits: DataFrame, group: str, topic: str,
-                reset: str = EARLIEST, cap: int | None = None, bounds: DataFrame | None = None) -> DataFrame:
+                reset: str = EARLIEST, cap: int | None = None, bounds: DataFrame | None = None,
+                index: LogIndex | None = None) -> DataFrame:
     """The unread slice of every declared partition of ``topic`` for ``group``.
 
     Columns: topic, partition, first_offset, log_end, committed, from_offset,
     until_offset, backlog. An unknown topic raises; an empty partition gives [0, 0).
     ``bounds`` (from ``partition_bounds``) may be passed in when several plans
-    share one view of the log, so the log is not scanned again for each.
+    share one view of the log; with an ``index``, a plan reads only the log's new files.
     """
     require_topic(log_partitions, topic)
     if bounds is None:
-        bounds = partition_bounds(log, declared_partitions(log_partitions, topic), topic)
+        bounds = partition_bounds(log, declared_partitions(log_partitions, topic), topic, index)
     positions = latest_commits(
         commits.where((F.col("consumer_group") == group) & (F.col("topic") == topic))
     ).select("topic", "partition", F.col("next_offset").alias("committed"))
@@ -108,14 +113,14 @@ def plan_ranges(log: DataFrame, log_partitions: DataFrame, commits: DataFrame, g
     )
 
 
-def plan_from_requests(log: DataFrame, requests: DataFrame, cap: int | None = None) -> DataFrame:
+def plan_from_requests(log: DataFrame, requests: DataFrame, cap: int | None = None, index: LogIndex | None = None) -> DataFrame:
     """Ranges that start at explicitly requested offsets; only listed partitions appear.
 
     ``requests`` holds ``topic, partition, start_offset`` (plus any id columns,
     which are kept). A start outside the kept log resets to the first offset.
     """
     topics = [r.topic for r in requests.select("topic").distinct().collect()]
-    bounds = log_bounds(log.where(F.col("topic").isin(topics)))
+    bounds = index.bounds(log) if index else log_bounds(log.where(F.col("topic").isin(topics)))
     planned = requests.join(bounds, ["topic", "partition"], "left").select(
         requests["*"],
         F.coalesce("first_offset", F.lit(0).cast("long")).alias("first_offset"),

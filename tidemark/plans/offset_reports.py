@@ -17,17 +17,18 @@ from tidemark.operators.offsets import (
 from tidemark.plans.profiles import PROFILE_AUDIT, PROFILE_LOADER, PROFILE_TOPIC, SHIPPED_CAP
 from tidemark.session import new_folder
 from tidemark.sources.log import declared_partitions, log_bounds, scan_ranges
+from tidemark.sources.log_index import LogIndex
 from tidemark.sources.tables import load
 
 RANGE_COLUMNS = ["topic", "partition", "from_offset", "until_offset", "log_end"]
 
 
 def _plan(spark: SparkSession, data: str, group: str, reset: str, cap: int | None,
-          commits: DataFrame | None = None) -> DataFrame:
+          commits: DataFrame | None = None, index: LogIndex | None = None) -> DataFrame:
     return plan_ranges(
         load(spark, data, "profile_log"), load(spark, data, "log_partitions"),
         commits if commits is not None else load(spark, data, "offset_commits"),
-        group, PROFILE_TOPIC, reset, cap,
+        group, PROFILE_TOPIC, reset, cap, index=index,
     )
 
 
@@ -71,18 +72,19 @@ def start_from_offsets(spark: SparkSession, data: str) -> DataFrame:
     stage = new_folder(spark, "requests")
     plan_from_requests(log, requests).write.parquet(stage)
     planned = spark.read.parquet(stage)
-    counted = count_in_ranges(log, planned, ["request_id"], "from_offset", "until_offset")
+    counted = count_in_ranges(log, planned, "from_offset", "until_offset")
     offsets = OffsetLog.create(spark, new_folder(spark, "offsets"), load(spark, data, "offset_commits"))
     offsets.commit_in_order(planned, ["request_id"])
     return counted.select("request_id", "topic", "partition", "from_offset", "until_offset", "n_messages")
 
 
 def commit_and_resume(spark: SparkSession, data: str) -> DataFrame:
-    """Two capped runs: the second starts exactly where the first committed."""
+    """Two capped runs: the second starts exactly where the first committed and rereads no log file."""
+    index = LogIndex(spark, new_folder(spark, "log-index"))
     offsets = OffsetLog.create(spark, new_folder(spark, "offsets"), load(spark, data, "offset_commits"))
-    first = _frozen(spark, _plan(spark, data, PROFILE_LOADER, EARLIEST, SHIPPED_CAP, offsets.history()))
+    first = _frozen(spark, _plan(spark, data, PROFILE_LOADER, EARLIEST, SHIPPED_CAP, offsets.history(), index))
     offsets.commit(PROFILE_LOADER, first.select("topic", "partition", "until_offset"))
-    second = _plan(spark, data, PROFILE_LOADER, EARLIEST, SHIPPED_CAP, offsets.history())
+    second = _plan(spark, data, PROFILE_LOADER, EARLIEST, SHIPPED_CAP, offsets.history(), index)
     return first.select("topic", "partition", F.col("from_offset").alias("from_1"),
                         F.col("until_offset").alias("until_1")) \
         .join(second.select("topic", "partition", F.col("from_offset").alias("from_2"),
@@ -125,7 +127,7 @@ def consumer_lag(spark: SparkSession, data: str) -> DataFrame:
         "consumer_group", "topic", "partition", "log_end",
         resolve_position(F.col("next_offset"), F.col("first_offset"), F.col("log_end"), EARLIEST).alias("position"),
     )
-    counted = count_in_ranges(log, positions, ["consumer_group"], "position", out="lag_messages")
+    counted = count_in_ranges(log, positions, "position", out="lag_messages")
     lag = F.col("log_end") - F.col("position")
     return counted.select(
         "consumer_group", "topic", "partition", "position", "log_end",

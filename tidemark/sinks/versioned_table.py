@@ -25,6 +25,8 @@ import datetime
 import re
 from dataclasses import dataclass, field
 from decimal import Decimal
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +48,9 @@ class TableSpec:
     """What a versioned table is: name, folder, columns and the roles of columns.
 
     ``schema`` lists the table columns in table order without the version column;
-    the key columns come last, as the catalog orders partition columns.
+    the key columns come last, as the catalog orders partition columns. A version gets
+    ``files_per_partition`` files, or as many as it takes to keep each within ``rows_per_file``
+    (None: no limit), so that several tasks share a large key.
     """
 
     name: str
@@ -56,6 +60,7 @@ class TableSpec:
     identity: list[str]
     sort_columns: list[str] = field(default_factory=list)
     files_per_partition: int = 1
+    rows_per_file: int | None = 2_000_000
     file_format: str = "parquet"
 
     @property
@@ -109,6 +114,8 @@ class VersionedTable:
         self.spec = spec
         #: Version folders that this object wrote, as (keys..., version): the only ones whose files may be removed.
         self.made: set[tuple] = set()
+        #: Rows of versions that were written or counted before, so that later merges need not count them.
+        self.sizes: dict[tuple, int] = {}
 
     def made_it(self, version: dict) -> bool:
         """Whether this object wrote the folder of a ``keys..., partition_version`` dict."""
@@ -225,40 +232,60 @@ class VersionedTable:
         cond = null_safe_equal(pruned, frame, cols) & (pruned[VERSION] == frame["live_version"])
         return pruned.join(frame, cond, "left_semi")
 
+    def count_rows(self, keys: list[dict], versions: dict[tuple, int]) -> dict[tuple, int]:
+        """Live rows of each key; only versions that weren't written or counted here before are read."""
+        cols = self.spec.key_columns
+        wanted = [tuple(k[c] for c in cols) for k in keys]
+        unknown = [k for k in wanted if (*k, versions[k]) not in self.sizes]
+        if unknown:
+            rows = self.live(keys=[dict(zip(cols, k)) for k in unknown], versions=versions)
+            for r in merge.touched_keys(rows, cols).collect():
+                key = tuple(r[c] for c in cols)
+                self.sizes[(*key, versions[key])] = r.n_rows
+        return {k: self.sizes.get((*k, versions[k]), 0) for k in wanted}
+
     # ------------------------------------------------------------------ writes
 
-    def write_versions(self, content: DataFrame) -> None:
+    def write_versions(self, content: DataFrame, sizes: dict[tuple, int] | None = None) -> None:
         """Write rows carrying ``partition_version`` into their version folders.
 
-        Each written folder is replaced whole (dynamic partition overwrite). A
-        folder gets at most ``files_per_partition`` files whatever its size; rows are
-        spread over them by a hash of the identity, so a count above one lets several
-        tasks write a hot key. Each file is sorted by the sort columns.
+        Each written folder is replaced whole (dynamic partition overwrite). ``sizes`` tells the
+        rows of (keys..., version), which decide the number of files; rows are spread over them by
+        a hash of the identity. Each file is sorted by the sort columns.
         """
         spec = self.spec
         parts = spec.key_columns + [VERSION]
         rows = content.select(*spec.data_columns, F.col(VERSION).cast("int").alias(VERSION))
-        ident_hash = F.xxhash64(*[F.col(c) for c in spec.identity])
-        if spec.files_per_partition > 1:
-            tasks = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), spec.files_per_partition)
-            rows = rows.repartition(tasks, *[F.col(c) for c in parts], F.pmod(ident_hash, F.lit(spec.files_per_partition)))
-        else:
-            rows = rows.repartition(*[F.col(c) for c in parts])
-        rows = rows.sortWithinPartitions(*parts, *spec.sort_columns)
-        (rows.write.format(spec.file_format)
+        files = F.lit(spec.files_per_partition)
+        limit = spec.rows_per_file
+        large = [(*k, -(-n // limit)) for k, n in (sizes or {}).items() if limit and n > limit * spec.files_per_partition]
+        if large:
+            known = self.spark.createDataFrame(large, T.StructType([*self.spec.key_schema.fields, T.StructField(VERSION, T.IntegerType()),
+                                                                    T.StructField("__files", T.LongType())]))
+            own = known.select(*(F.col(c).alias(f"__{c}") for c in parts), "__files")
+            same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"__{c}")) for c in parts))
+            rows = rows.join(F.broadcast(own) if len(large) <= MAX_BROADCAST_KEYS else own, same, "left")
+            files = F.coalesce("__files", files)
+        # With a stated number of tasks, adaptive execution doesn't let a few tasks write the files of many small keys.
+        tasks = max([int(self.spark.conf.get("spark.sql.shuffle.partitions")), spec.files_per_partition, *(k[-1] for k in large)])
+        spread = F.pmod(F.xxhash64(*[F.col(c) for c in spec.identity]), files)
+        rows = rows.repartition(tasks, *[F.col(c) for c in parts], spread).select(*spec.data_columns, VERSION)
+        (rows.sortWithinPartitions(*parts, *spec.sort_columns).write.format(spec.file_format)
          .mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).save(spec.location))
 
-    def publish(self, content: DataFrame, versions: dict[tuple, int]) -> None:
-        """Write the full content of some keys as new versions and make these the live ones.
+    def publish(self, content: DataFrame, versions: dict[tuple, int], rows: dict[tuple, int]) -> None:
+        """Write the full content of some keys, ``rows`` each, as new versions and make these the live ones.
 
         New versions are registered before lower ones are unregistered.
         """
         keys = self.spec.key_columns
         targets = self._versions_frame(versions).withColumnRenamed("live_version", VERSION)
+        sizes = {(*k, v): rows[k] for k, v in versions.items()}
         self.write_versions(content.join(targets, null_safe_equal(content, targets, keys)).select(
-            *(content[c] for c in content.columns), targets[VERSION]))
-        self.made |= {(*k, v) for k, v in versions.items()}
+            *(content[c] for c in content.columns), targets[VERSION]), sizes)
+        self.made |= sizes.keys()
+        self.sizes |= sizes
         self.register([dict(zip(keys, k)) | {VERSION: v} for k, v in versions.items()])
         self.unregister([r for r in self.registrations()
                          if r[VERSION] < versions.get(tuple(r[c] for c in keys), r[VERSION])])
@@ -284,36 +311,38 @@ class VersionedTable:
         unique.write.mode("overwrite").parquet(offered)
         unique = spark.read.schema(spec.schema).parquet(offered)
 
-        touched = [r.asDict() for r in merge.touched_keys(unique, keys).collect()]
-        result = SaveResult(touched=touched, n_unique=sum(t["n_rows"] for t in touched))
-        if not touched:
+        first = F.col(ident[0])
+        found = [r.asDict() for r in merge.touched_keys(unique, keys, F.min(first).alias("__low"), F.max(first).alias("__high")).collect()]
+        result = SaveResult(touched=[{c: v for c, v in t.items() if c not in ("__low", "__high")} for t in found],
+                            n_unique=sum(t["n_rows"] for t in found))
+        if not found:
             return result
         versions = self.live_versions()
-        live = self.live(keys=touched, versions=versions)
-        fresh = merge.new_rows(unique, live, keys, ident)
-        fresh.write.mode("overwrite").parquet(f"{stage}/new_rows")
+        # Files are sorted and keep the range of every column, so those that can't hold the batch's identities are skipped.
+        low, high = (pick((t[c] for t in found if t[c] is not None), default=None) for pick, c in ((min, "__low"), (max, "__high")))
+        live = self.live(keys=found, versions=versions).filter(first.isNull() | first.between(F.lit(low), F.lit(high)))
+        merge.new_rows(unique, live, keys, ident).write.mode("overwrite").parquet(f"{stage}/new_rows")
         fresh = spark.read.schema(spec.schema).parquet(f"{stage}/new_rows")
         if journal:
             journal.record_added(number, fresh)
 
-        # One job counts new rows and live rows of every touched key (live rows by key columns only).
-        counts = fresh.select(*keys, F.lit(1).alias("n_new"), F.lit(0).alias("n_live")).unionByName(
-            live.select(*keys, F.lit(0).alias("n_new"), F.lit(1).alias("n_live")))
-        stats = counts.groupBy(*keys).agg(F.sum("n_new").alias("n_new"), F.sum("n_live").alias("n_live"))
-        gains = [r.asDict() for r in stats.where(F.col("n_new") > 0).collect()]
+        gains = [r.asDict() for r in merge.touched_keys(fresh, keys).collect()]
         if not gains:
             return result
         existing = [{c: g[c] for c in keys} for g in gains if tuple(g[c] for c in keys) in versions]
+        sizes = self.count_rows(existing, versions)
         carried = self.live(keys=existing, versions=versions)
         dirty = []
         for g in gains:
-            live_version = versions.get(tuple(g[c] for c in keys), 0)
-            dirty.append({c: g[c] for c in keys} | {"live_version": live_version, "new_version": live_version + 1,
-                                                    "n_new": int(g["n_new"]), "n_live": int(g["n_live"])})
+            key = tuple(g[c] for c in keys)
+            dirty.append({c: g[c] for c in keys} | {"live_version": versions.get(key, 0), "new_version": versions.get(key, 0) + 1,
+                                                    "n_new": g["n_rows"], "n_live": sizes.get(key, 0)})
         result.n_new = sum(d["n_new"] for d in dirty)
         result.written = dirty
 
-        self.publish(fresh.unionByName(carried.drop(VERSION)), {tuple(d[c] for c in keys): d["new_version"] for d in dirty})
+        versions, rows = ({tuple(d[c] for c in keys): value(d) for d in dirty} for value in
+                          (lambda d: d["new_version"], lambda d: d["n_live"] + d["n_new"]))
+        self.publish(fresh.unionByName(carried.drop(VERSION)), versions, rows)
         return result
 
     # ------------------------------------------------------------------ restore
@@ -330,8 +359,9 @@ class VersionedTable:
         """
         table = cls(spark, spec)
         rows = files.select(*spec.data_columns, F.col(VERSION).cast("int").alias(VERSION))
-        table.write_versions(rows)
-        table.made = {tuple(r) for r in rows.select(*spec.key_columns, VERSION).distinct().collect()}
+        table.sizes = {tuple(r)[:-1]: r.n_rows for r in merge.touched_keys(rows, spec.key_columns + [VERSION]).collect()}
+        table.write_versions(rows, table.sizes)
+        table.made = set(table.sizes)
         cls.create(spark, spec)
         listed = [parse_spec_text(r[0], spec.key_schema)
                   for r in registrations.select(spec_column).distinct().collect()]
