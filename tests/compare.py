@@ -8,6 +8,7 @@ from collections import Counter
 from decimal import Decimal
 
 import duckdb
+from pyspark.sql import Row
 
 TABLES = ["profile_log", "schema_registry", "log_partitions", "offset_commits", "replay_requests",
           "profile_batches", "stored_profiles", "registered_partitions"]
@@ -24,6 +25,8 @@ def norm(v):
         return v.normalize() if v == v else v
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
+    if isinstance(v, Row):
+        return norm(v.asDict())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):

@@ -1,4 +1,4 @@
-"""Ingestion jobs compared with SQL over a staged copy of the decoded messages."""
+"""Decoding and ingestion jobs compared with SQL over a staged copy of the fully decoded messages."""
 
 from __future__ import annotations
 
@@ -20,6 +20,10 @@ QUERIES = {
     "replay_from_offsets": ingest_jobs.replay_from_offsets,
     "rebuild_table_from_log": ingest_jobs.rebuild_table_from_log,
     "ingest_account_events": ingest_jobs.ingest_account_events,
+    "decode_messages": decode_reports.decode_messages_query,
+    "decode_logical_types": decode_reports.decode_logical_types,
+    "decode_collections": decode_reports.decode_collections,
+    "decode_records_unions": decode_reports.decode_records_unions,
     "redrive_quarantine": ingest_jobs.redrive_quarantine,
     "current_profiles": profile_history_jobs.current_profiles,
     "enrich_account_events": profile_history_jobs.enrich_account_events,
