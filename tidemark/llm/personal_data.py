@@ -33,8 +33,8 @@ STRICT = [
 ]
 LOOSE = [
     ("address", "@", r"(?<!\S)[^\s@]++@[^\s@]++"),
-    ("number", "[0-9][ ().-]{0,2}[0-9]", r"(?<![0-9A-Za-z])[+(]?[0-9](?:[ ().-]{0,2}[0-9]){6,29}+"),
-    ("credential", "[0-9]", r"(?<![0-9A-Za-z])(?=[A-Za-z_/+-]{0,40}[0-9])[A-Za-z0-9_/+-]{16,64}+"),
+    ("number", "[0-9][ ().-]{0,2}[0-9]", r"(?<![0-9A-Za-z])[+(]?[0-9](?:[ ().-]{0,2}[0-9]){6,}+"),
+    ("credential", "[0-9]", r"(?<![0-9A-Za-z])(?=[A-Za-z_/+-]{0,40}[0-9])[A-Za-z0-9_/+-]{16,}+"),
 ]
 _LINK = r"""[\s"'*_-]{0,4}(?:is|no\.?|number|[:=#]|:=|=>)?[\s"'(]{0,3}$"""
 #: By kind of candidate: the end of the text before one that is named, and the whole of a near miss.
