@@ -15,7 +15,7 @@ from tidemark.llm import text as T
 
 #: The split pattern that byte-level vocabularies of this family are made for.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 300_000
 
 #: The letters, numbers and white space among the first 256 code points.
 _LETTERS, _NUMBERS, _BLANKS = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾", "\t-\r \x85\xa0"

@@ -14,6 +14,7 @@ the length. A lookup is one bucket, one seed and one slot, whatever the number o
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -33,6 +34,8 @@ END_ID = 2
 SHARD_TEXT_BYTES = 16 << 20
 BUCKET_KEYS = 2048
 GROUP_KEYS = 4
+WORDS_IN_A_ROW = 1000
+_PLAIN_WORD = re.compile(" [A-Za-z]+").fullmatch
 INDEX_FIELDS = ["bucket", "seeds", "fingerprints", "shards", "offsets", "lengths"]
 INDEX_TYPES = ["long", "array<int>", "array<int>", "array<int>", "array<long>", "array<long>"]
 
@@ -42,8 +45,23 @@ def _id_type(vocabulary: int) -> np.dtype:
 
 
 def _piece_ids(tokenizer: Tokenizer):
+    """Ids of pieces; plain words are encoded many in a row, which splits between them, and then cut apart."""
+    byte_length = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, i in tokenizer.get_vocab().items():
+        byte_length[i] = len(token)     # byte-level vocabularies write each byte as one character
+
     def encode(pieces: list[str]) -> list[bytes]:
-        return [struct.pack(f"<{len(e)}I", *e.ids) for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        out = dict.fromkeys(pieces, b"")
+        words = [p for p in pieces if _PLAIN_WORD(p)]
+        for start in range(0, len(words), WORDS_IN_A_ROW):
+            part = words[start:start + WORDS_IN_A_ROW]
+            ids = np.array(tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.searchsorted(np.cumsum(byte_length[ids]), np.cumsum(list(map(len, part)))) + 1
+            raw, stops = ids.tobytes(), (4 * ends).tolist()
+            out.update(zip(part, (raw[a:b] for a, b in zip([0, *stops], stops))))
+        others = [p for p in pieces if not _PLAIN_WORD(p)]
+        out.update(zip(others, (struct.pack(f"<{len(e)}I", *e.ids) for e in tokenizer.encode_batch_fast(others, add_special_tokens=False))))
+        return list(out.values())
     return encode
 
 
