@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 1 << 20
+#: Text whose results are held at once; an Arrow batch can be many times as large.
+OUTPUT_BYTES = 2 << 20
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 NOT_SPACE = ~SPACE
@@ -160,7 +162,7 @@ def mean_weight(block: Block, size: int, bits: int, weights: np.ndarray, table:
 
 def add_columns(docs: DataFrame, text: str, fields: str, prepare: Callable[[], Callable[[pa.Array], list]],
                 keep: list[str] | None = None) -> DataFrame:
-    """Add columns that Python computes from a text column, one Arrow batch at a time.
+    """Add columns that Python computes from a text column, a block of an Arrow batch at a time.
 
     ``fields`` is a schema string. ``prepare`` runs once per task and returns the
     function from a batch's texts to one sequence per new column. ``keep`` names the
@@ -175,10 +177,12 @@ def add_columns(docs: DataFrame, text: str, fields: str, prepare: Callable[[], C
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measure = prepare()
-        for batch in batches:
-            columns = [batch.column(i) for i in range(n_kept)]
-            new_columns = [x if isinstance(x, pa.Array) else pa.array(x) for x in measure(batch.column(n_kept))]
-            yield pa.RecordBatch.from_arrays(columns + new_columns, names=schema.names)
+        for whole in batches:
+            for block in blocks(whole.column(n_kept), OUTPUT_BYTES):
+                batch = whole.slice(block.first, block.rows)
+                columns = [batch.column(i) for i in range(n_kept)]
+                new_columns = [x if isinstance(x, pa.Array) else pa.array(x) for x in measure(batch.column(n_kept))]
+                yield pa.RecordBatch.from_arrays(columns + new_columns, names=schema.names)
 
     return source.mapInArrow(run, schema)
 
