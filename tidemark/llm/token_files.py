@@ -79,6 +79,7 @@ def write_shards(docs: DataFrame, path: str, text: str = "text", key: str = "doc
     end = np.array([end_id], stored).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"      # Spark runs a task per core; more threads would only take memory
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.encode_special_tokens = True
         encoder, keys, lengths = PieceEncoder(_piece_ids(tokenizer)), [], []
