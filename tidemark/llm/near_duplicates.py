@@ -10,8 +10,12 @@ a pair escapes all chunks with a probability of about two in a million.
 Documents with equal sets are merged first. Within an index entry every document is
 compared with the smallest one, then with others drawn by hash while that still joins many
 components; what is left in separate components is compared across them, unless the
-documents have too few shingles in common with any others to reach the similarity. So
-groups of copies need a few comparisons per copy, not one per pair, and no link is lost. Every link is confirmed on the full sets.
+documents have too few shingles in common with any others to reach the similarity, or their
+sketches differ too much. A sketch has one bit per bucket of shingles, set where the bucket
+holds an odd number of them, so two sets differ in at least as many shingles as their
+sketches do in bits. So groups of copies, and documents that almost resemble them, need a few
+comparisons each, not one per pair, and no link is lost. Every link is confirmed on the full
+sets.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import text as T
@@ -30,6 +34,8 @@ from tidemark.operators.joins import broadcast_if_small
 CHUNKS = 10
 CHUNK_SYMBOLS = 5
 _HASHES = CHUNKS * CHUNK_SYMBOLS
+#: 1,024 bits: sets of up to about 2,000 shingles are told apart well; fuller sketches only exclude fewer pairs.
+SKETCH_LONGS = 16
 _FACTORS = np.random.Generator(np.random.PCG64(23)).integers(1, 2**63, _HASHES).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -61,6 +67,19 @@ def signature(shingles: np.ndarray) -> bytes:
     return T.mix(least).astype(np.uint16).tobytes()
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """For every bucket of shingles one bit: whether their number is odd."""
+    bucket = (shingles >> np.uint64(20)) % np.uint64(64 * SKETCH_LONGS)
+    odd = np.bincount(bucket.astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _may_link(percent: int) -> Column:
+    """Whether sets ``a`` and ``b`` can be similar enough, going by their sizes and sketches."""
+    different = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_LONGS)), F.lit(0))
+    return (100 + percent) * different <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
+
+
 def _set_hash(shingles: np.ndarray) -> bytes:
     return np.array([shingles.sum(dtype=np.uint64), T.mix(shingles).sum(dtype=np.uint64)], np.uint64).tobytes()
 
@@ -128,13 +147,13 @@ def near_duplicates(docs: DataFrame, text: str = "text", words: int = 5, percent
         def measure(column: pa.Array) -> list:
             sets = [s for block in T.blocks(column) for s in shingle_sets(block, words)]
             return [pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_set_hash, sets), pa.binary()),
-                    pa.array(map(signature, sets), pa.binary())]
+                    pa.array(map(signature, sets), pa.binary()), pa.array(map(sketch, sets), pa.list_(pa.int64()))]
         return measure
 
     own = staged(T.add_columns(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text), text,
-                               "size long, content binary, signature binary", prepare, ["doc_id"]), "signatures")
+                               "size long, content binary, signature binary, sketch array<long>", prepare, ["doc_id"]), "signatures")
     usable = own.filter((F.col("size") > 0) & F.col("doc_id").isNotNull())
-    classes = usable.groupBy("content", "size").agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"))
+    classes = usable.groupBy("content", "size").agg(F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("signature", "sketch")))
     classes = staged(classes, "classes")
 
     keys = _index_keys(classes)
@@ -173,9 +192,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", words: int = 5, percent
         links = links.unionByName(staged(_confirmed(pairs, docs, text, words, percent), "confirmed"))
         roots = components(links)
 
-    left, right = (apart.select("entry", "low", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "shared", "root"))) for x in "ab")
+    apart = apart.join(classes.select("node", "sketch"), "node")
+    left, right = (apart.select("entry", "low", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "shared", "root", "sketch"))) for x in "ab")
     can_link = (100 + percent) * F.least("shared_a", "shared_b") >= percent * (F.col("size_a") + F.col("size_b"))
-    second = (left.filter("root_a != low").join(right.drop("low"), "entry").filter((F.col("root_a") != F.col("root_b")) & can_link)
+    second = (left.filter("root_a != low").join(right.drop("low"), "entry")
+              .filter((F.col("root_a") != F.col("root_b")) & can_link & _may_link(percent))
               .select(F.greatest("node_a", "node_b").alias("a"), F.least("node_a", "node_b").alias("b")).distinct())
     second = staged(second.join(tested, ["a", "b"], "left_anti"), "pairs")
     if not second.isEmpty():
