@@ -14,6 +14,8 @@ Positions count code points from 0; ends are exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,10 +47,23 @@ SIGNS = {
     "credential": (rf"(?i)(?:token|secret|passw(?:or)?d|pwd|api[ _-]?key|access[ _-]?key|private[ _-]?key|bearer|credentials?){_LINK}", None),
 }
 CONTEXT = 32
+#: Long arrays are worked on in pieces of this many elements, so that no step copies or searches them whole.
+CHUNK = 256
 ORDINARY_WORDS = 10
 FEATURES = ["length", "digits", "letters", "capitals", "at_signs", "dots", "separators", "plus", "digit_runs"]
 
 
+def _let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
+def _chunks(items: Column) -> Column:
+    """An array as an array of arrays of up to ``CHUNK`` elements."""
+    count = F.ceil(F.size(items) / CHUNK).cast("int")
+    return F.transform(F.slice(F.sequence(F.lit(0), count), F.lit(1), count), lambda i: F.slice(items, i * CHUNK + 1, F.lit(CHUNK)))
+
+
 def _count(value: Column, characters: str) -> Column:
     return F.length(value) - F.length(F.translate(value, characters, ""))
 
@@ -75,9 +90,7 @@ def _valid(kind: str, value: Column) -> Column:
 
 def _matches(text: Column, kind: str, needs: str, pattern: str) -> Column:
     """Leftmost matches that don't overlap: ``kind, start, end, value, before`` (up to 32 characters before)."""
-    marked = F.split(F.regexp_replace(text, pattern, f"{_OPEN}$0{_CLOSE}"), _OPEN, -1)
     none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string,before:string>>")
-    start = F.struct(F.length(F.get(marked, F.lit(0))).alias("at"), F.right(F.get(marked, F.lit(0)), F.lit(CONTEXT)).alias("last"), none.alias("found"))
 
     def add(done: Column, part: Column) -> Column:
         value = F.substring_index(part, _CLOSE, 1)
@@ -87,9 +100,20 @@ def _matches(text: Column, kind: str, needs: str, pattern: str) -> Column:
         return F.struct((done["at"] + F.length(part) - 1).alias("at"), last.alias("last"),
                         F.concat(done["found"], F.array(own)).alias("found"))
 
-    found = F.aggregate(F.slice(marked, F.lit(2), F.greatest(F.size(marked), F.lit(1))), start, add, lambda done: done["found"])
+    def add_chunk(done: Column, parts: Column) -> Column:
+        chunk = F.aggregate(parts, F.struct(done["at"].alias("at"), done["last"].alias("last"), none.alias("found")), add)
+        return _let(chunk, lambda c: F.struct(c["at"].alias("at"), c["last"].alias("last"),
+                                              F.concat(done["found"], F.array(c["found"])).alias("found")))
+
+    def found(marked: Column) -> Column:
+        before = F.get(marked, F.lit(0))
+        start = F.struct(F.length(before).alias("at"), F.right(before, F.lit(CONTEXT)).alias("last"), F.array(none).alias("found"))
+        parts = F.slice(marked, F.lit(2), F.size(marked))
+        return F.flatten(F.aggregate(_let(parts, _chunks), start, add_chunk, lambda done: done["found"]))
+
     present = text.contains(needs) if len(needs) == 1 else text.rlike(needs)
-    return F.when(present, found).otherwise(none)
+    marked = F.split(F.regexp_replace(text, pattern, f"{_OPEN}$0{_CLOSE}"), _OPEN, -1)
+    return F.when(present, _let(marked, found)).otherwise(none)
 
 
 def _features(c: Column) -> list:
@@ -109,8 +133,27 @@ def _signed(c: Column) -> Column:
     return found
 
 
-def _overlaps(c: Column, spans: Column) -> Column:
-    return F.exists(spans, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
+def _overlaps(c: Column, s: Column) -> Column:
+    return (s["start"] < c["end"]) & (c["start"] < s["end"])
+
+
+def _ranges(spans: Column) -> Column:
+    """Spans in order of their starts, as chunks with the range that each covers."""
+    return F.transform(_chunks(spans), lambda s: F.struct(
+        F.get(s, F.lit(0))["start"].alias("start"), F.element_at(s, -1)["end"].alias("end"), s.alias("spans")))
+
+
+def _tested(candidates: Column, ranges: Column, test: Callable[[Column, Column], Column]) -> Column:
+    """Every candidate ``c`` with ``hit``: whether ``test`` holds with a span that overlaps it."""
+    def hits(known: Column) -> Column:
+        return F.transform(candidates, lambda c: F.struct(
+            c.alias("c"), F.exists(known, lambda r: _overlaps(c, r) & F.exists(r["spans"], lambda s: test(c, s))).alias("hit")))
+    return _let(ranges, hits)
+
+
+def _without(candidates: Column, ranges: Column, test: Callable[[Column, Column], Column]) -> Column:
+    """The candidates for which ``test`` holds with no overlapping span."""
+    return F.transform(F.filter(_tested(candidates, ranges, test), lambda t: ~t["hit"]), lambda t: t["c"])
 
 
 def _checked(matches: Column, kind: str) -> Column:
@@ -129,7 +172,7 @@ def _candidates(docs: DataFrame) -> DataFrame:
     """Add ``__loose``; of a number and a credential in the same place, the number."""
     for kind, needs, pattern in LOOSE:
         docs = docs.withColumn(f"__{kind}", _matches(F.col("__clean"), kind, needs, pattern))
-    other = F.filter("__credential", lambda c: ~F.exists("__number", lambda n: (n["start"] == c["start"]) & (n["end"] == c["end"])))
+    other = _without(F.col("__credential"), _ranges(F.col("__number")), lambda c, n: (n["start"] == c["start"]) & (n["end"] == c["end"]))
     return docs.withColumn("__loose", F.concat("__address", "__number", other))
 
 
@@ -157,15 +200,17 @@ def find_personal_data(docs: DataFrame, text: str = "text", training_documents:
     def rows(candidates: DataFrame, label: Column) -> DataFrame:
         return candidates.select(*(f().cast("double").alias(n) for n, f in zip(FEATURES, _features(F.col("c")))), label.cast("int").alias("label"))
 
-    personal = _signed(F.col("c")) | _overlaps(F.col("c"), F.col("__base"))
-    training = rows(sample.select("__base", F.explode("__loose").alias("c")), personal).unionByName(rows(_ordinary_words(sample), F.lit(0)))
+    strict = F.concat(*(_ranges(F.col(f"__{kind}")) for kind, _, _ in STRICT))
+    tested = sample.select(F.explode(_tested(F.col("__loose"), strict, _overlaps)).alias("t")).select("t.c", "t.hit")
+    personal = _signed(F.col("c")) | F.col("hit")
+    training = rows(tested, personal).unionByName(rows(_ordinary_words(sample), F.lit(0)))
     model = boosted_trees.fit(training.persist(), FEATURES, "label", leaf=25)
     training.unpersist()
 
     def added(c: Column) -> Column:
         return _signed(c) if model is None else _signed(c) | (boosted_trees.probability(model, _features(c)) >= threshold)
 
-    found = _candidates(_strict(docs, text)).withColumn("__added", F.filter("__loose", lambda c: ~_overlaps(c, F.col("__base"))))
+    found = _candidates(_strict(docs, text)).withColumn("__added", _without(F.col("__loose"), strict, _overlaps))
     found = found.withColumn("__added", F.filter("__added", added))
 
     def plain(spans: str) -> Column:
@@ -184,12 +229,24 @@ def joined(spans: Column) -> Column:
 def redacted(text: Column, spans: Column) -> Column:
     """The text with every span replaced by its kind in brackets; of overlapping spans the first names the place."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-
-    def add(so_far: Column, s: Column) -> Column:
-        fresh = F.concat(so_far["done"], text.substr(so_far["at"] + 1, s["start"] - so_far["at"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))
-        return F.struct(F.greatest(so_far["at"], s["end"]).alias("at"),
-                        F.when(s["start"] >= so_far["at"], fresh).otherwise(so_far["done"]).alias("done"))
-
-    result = F.aggregate(ordered, start, add, lambda x: F.concat(x["done"], text.substr(x["at"] + 1, F.length(text))))
+    none = F.array().cast("array<string>")
+
+    def add_chunk(so_far: Column, chunk: Column) -> Column:
+        """Take the text up to the last end in the chunk from what is left."""
+        first = so_far["at"]
+        reach = F.greatest(first, F.array_max(F.transform(chunk, lambda s: s["end"])))
+
+        def replace(part: Column) -> Column:
+            def add(done: Column, s: Column) -> Column:
+                fresh = F.array(part.substr(done["at"] - first + 1, s["start"] - done["at"]), F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
+                return F.struct(F.greatest(done["at"], s["end"]).alias("at"),
+                                F.when(s["start"] >= done["at"], F.concat(done["pieces"], fresh)).otherwise(done["pieces"]).alias("pieces"))
+            return F.aggregate(chunk, F.struct(first.alias("at"), none.alias("pieces")), add, lambda done: F.array_join(done["pieces"], ""))
+
+        pieces = _let(so_far["left"].substr(F.lit(1), reach - first), replace)
+        return F.struct(reach.alias("at"), so_far["left"].substr(reach - first + 1, F.length(so_far["left"])).alias("left"),
+                        F.concat(so_far["done"], F.array(pieces)).alias("done"))
+
+    start = F.struct(F.lit(0).alias("at"), text.alias("left"), none.alias("done"))
+    result = F.aggregate(_let(ordered, _chunks), start, add_chunk, lambda x: F.concat(F.array_join(x["done"], ""), x["left"]))
     return F.when(F.size(spans) > 0, result).otherwise(text)
