@@ -12,10 +12,12 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidemark.llm import (byte_bpe, decontaminate, language_id, near_duplicates, perplexity, personal_data, pieces,
                           quality_rules, token_files, toxicity, url_rules)
+from tidemark.llm import text as T
 from tidemark.llm.components import components
-from tidemark.session import new_folder
+from tidemark.session import limit_arrow_batches, new_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, label string"
 WORDS = [a + b for a in ("ba", "ro", "mi", "ket", "sul", "ter") for b in ("na", "lo", "vi", "dor", "pam", "gi")]
@@ -269,3 +271,28 @@ def test_thousands_of_findings_in_one_text(spark):
     assert [(s.start, s.end) for s in got[1].base_spans if s.kind == "ip"] == [m.span() for m in re.finditer(r"[0-9.]+", text)]
     assert got[1].clean == " é ".join(["[IP]"] * 3_000)
     assert (got[2].n_ip, got[2].clean, got[3].n_ip, got[3].clean) == (0, None, 0, "")
+
+
+def test_carried_texts_are_handed_to_python_once(spark):
+    """Long texts make large Arrow batches, which Spark and Python both hold."""
+    rows = spark.createDataFrame([(1, "one two"), (2, None)], "doc_id long, text string")
+    measured = T.add_columns(rows, "text", "n long", lambda: lambda column: [[len(x.as_py() or "") for x in column]])
+    assert [tuple(r) for r in measured.orderBy("doc_id").collect()] == [(1, "one two", 7), (2, None, 0)]
+    handed = measured._jdf.queryExecution().analyzed().children().head().output()
+    assert handed.size() == 2
+
+
+def test_pipeline_stages_hand_over_few_texts_at_once(spark):
+    session = spark.newSession()
+    rows = session.range(0, 2500, 1, 1).selectExpr("id AS doc_id", "'some text' AS text")
+
+    def most_at_once(df):
+        def sizes(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([max(b.num_rows for b in batches)])], names=["n"])
+        return df.mapInArrow(sizes, "n long").first().n
+
+    corpus_pipeline.drop_near_duplicates(session, rows, "")
+    assert most_at_once(rows) <= 1000
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
+    limit_arrow_batches(session)
+    assert most_at_once(rows) == 70

@@ -1,6 +1,6 @@
 """Vectorised word and n-gram work on the UTF-8 bytes of many texts at once.
 
-Texts arrive as Arrow columns. They are handled in blocks of about a megabyte, so
+Texts arrive as Arrow columns. They are handled in blocks of about 256 KB, so
 memory stays bounded whatever the batch size; a single longer text is one block.
 Word boundaries are ASCII characters, so byte positions never split a character.
 """
@@ -14,9 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 #: Text whose results are held at once; an Arrow batch can be many times as large.
 OUTPUT_BYTES = 2 << 20
 SPACE = np.zeros(256, bool)
@@ -167,21 +167,23 @@ def add_columns(docs: DataFrame, text: str, fields: str, prepare: Callable[[], C
     ``fields`` is a schema string. ``prepare`` runs once per task and returns the
     function from a batch's texts to one sequence per new column. ``keep`` names the
     input columns to carry over (all by default); one with a new column's name is replaced.
+    Texts that are carried over anyway are handed to Python once, not twice.
     """
     added = StructType.fromDDL(fields)
     new = {f.name.lower() for f in added}
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in new]
     schema = StructType([docs.schema[c] for c in kept] + list(added))
-    source = docs.select(*(quoted(docs, c) for c in kept), quoted(docs, text).cast("string").alias("__text"))
-    n_kept = len(kept)
+    carried = text in kept and docs.schema[text].dataType == StringType()
+    source = docs.select(*(quoted(docs, c) for c in kept), *([] if carried else [quoted(docs, text).cast("string").alias("__text")]))
+    n_kept, at = len(kept), kept.index(text) if carried else len(kept)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measure = prepare()
         for whole in batches:
-            for block in blocks(whole.column(n_kept), OUTPUT_BYTES):
+            for block in blocks(whole.column(at), OUTPUT_BYTES):
                 batch = whole.slice(block.first, block.rows)
                 columns = [batch.column(i) for i in range(n_kept)]
-                new_columns = [x if isinstance(x, pa.Array) else pa.array(x) for x in measure(batch.column(n_kept))]
+                new_columns = [x if isinstance(x, pa.Array) else pa.array(x) for x in measure(batch.column(at))]
                 yield pa.RecordBatch.from_arrays(columns + new_columns, names=schema.names)
 
     return source.mapInArrow(run, schema)
