@@ -150,11 +150,28 @@ def test_perplexity_drops_noise_and_probabilities_sum_to_one(spark, docs, labels
     noise = spark.createDataFrame([(500, "#$ QQ%% zz@@ " * 40, "xx", "web", "own")], SCHEMA)
     kept = {r.doc_id: r.kept for r in perplexity.perplexity_filter(docs.union(noise), labels).collect()}
     assert not kept[500] and all(kept[i] for i in range(60)) and kept[102] and kept[103]
-    table = perplexity.kneser_ney(perplexity.gram_counts(docs, "text"))
-    assert np.allclose(np.exp(table.astype(float)).reshape(-1, perplexity.SYMBOLS).sum(1), 1, atol=0.02)
+    counts = perplexity.gram_counts(docs, "text").persist()
+    contexts = counts.select(F.expr(f"gram div {perplexity.SYMBOLS}").alias("context")).distinct()
+    every = contexts.crossJoin(spark.range(perplexity.SYMBOLS)).select((F.col("context") * perplexity.SYMBOLS + F.col("id")).alias("gram"))
+    table = perplexity.kneser_ney(counts, every).toPandas()
+    assert len(table) == contexts.count() * perplexity.SYMBOLS
+    assert np.allclose(np.exp(table.logp.astype(float)).groupby(table.gram // perplexity.SYMBOLS).sum(), 1, atol=0.001)
     assert perplexity.perplexity_filter(docs, empty(labels)).where("kept").count() == docs.count()
 
 
+def test_perplexity_tells_all_bytes_apart_and_joins_large_tables(spark, docs):
+    learned = spark.createDataFrame([("route 1111 to PARIS " * 20,)], "text string")
+    asked = spark.createDataFrame([(1, "route 1111 to PARIS"), (2, "route 7777 to PARIS"), (3, "route 1111 to QUITO"), (4, "tiny"), (5, None),
+                                   (5, "route 1111 to PARIS")], "doc_id long, text string").union(docs.select("doc_id", "text"))
+    table = perplexity.kneser_ney(perplexity.gram_counts(learned, "text"), perplexity.gram_counts(asked, "text")).persist()
+    small, large = (sorted(perplexity.perplexities(asked, perplexity.Model(table, limit), "text", ["doc_id", "text"]).collect(), key=str)
+                    for limit in (1_000_000, 0))
+    assert [r[:2] for r in small] == [r[:2] for r in large] and len(small) == asked.count()
+    assert [r.perplexity or 0 for r in small] == pytest.approx([r.perplexity or 0 for r in large], rel=1e-4)
+    found = {r.text: r.perplexity for r in small}
+    assert found["route 1111 to PARIS"] * 1.5 < min(found["route 7777 to PARIS"], found["route 1111 to QUITO"]) and found["tiny"] is None
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up insults among ordinary words.
     insults = ["grobnik", "zzkfudge", "wormquat"]

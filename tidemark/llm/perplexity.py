@@ -1,9 +1,9 @@
 """Quality by perplexity under an interpolated modified Kneser-Ney n-gram model.
 
-The model predicts bytes folded into 64 symbols from the three before them. Its counts
-come from all trusted documents and are hash-partitioned tables: joins bring together
-each n-gram's count, its context's total and the probability one order below. Folding
-bounds the finished table at 64**4 entries whatever the corpus, so it is broadcast.
+The model predicts every byte from those before it. Its counts come from all trusted
+documents and grow with them: they are hash-partitioned tables, and joins bring together
+each n-gram's count, its context's total and the probability one order below. The result,
+a probability for every n-gram that the documents hold, is joined with each document's own.
 A document is dropped when its perplexity lies far above that of trusted documents of
 its language.
 """
@@ -22,42 +22,22 @@ from tidemark.llm.components import staged
 from tidemark.llm.labels import labelled
 from tidemark.operators.joins import broadcast_if_small
 
-ORDER = 4
-SYMBOLS = 64
-
-
-def _symbols() -> np.ndarray:
-    fold = np.zeros(256, np.uint32)
-    for b in range(256):
-        if 97 <= b <= 122:
-            fold[b] = b - 96
-        elif 65 <= b <= 90:
-            fold[b] = 27
-        elif 48 <= b <= 57:
-            fold[b] = 28
-        elif b == 32:
-            fold[b] = 29
-        elif b < 32:
-            fold[b] = 30
-        elif b < 128:
-            fold[b] = 31 + b % 11
-        else:
-            fold[b] = 42 + b % 22
-    return fold
-
-
-FOLD = _symbols()
+ORDER = 5
+SYMBOLS = 256
+#: Text whose n-grams are counted together before they leave a task.
+COUNTED_BYTES = 8 << 20
+#: N-grams up to this number are broadcast to the documents; more are joined by a shuffle.
+MAX_BROADCAST_GRAMS = 4_000_000
 
 
 def grams(block: T.Block) -> tuple[np.ndarray, np.ndarray]:
-    """The number of each run of four folded bytes, and whether it lies in one text."""
+    """The number of each run of ``ORDER`` bytes, and whether it lies in one text."""
     n = len(block.data) - ORDER + 1
     if n <= 0:
-        return np.zeros(0, np.uint32), np.zeros(0, bool)
-    folded = FOLD[block.data]
-    joined = folded[:n].copy()
+        return np.zeros(0, np.int64), np.zeros(0, bool)
+    joined = block.data[:n].astype(np.int64)
     for j in range(1, ORDER):
-        joined = joined * np.uint32(SYMBOLS) + folded[j:j + n]
+        joined = joined * SYMBOLS + block.data[j:j + n]
     whole = np.ones(len(block.data), bool)
     for j in range(1, ORDER):
         last = block.offsets[1:] - j
@@ -67,16 +47,23 @@ def grams(block: T.Block) -> tuple[np.ndarray, np.ndarray]:
 
 def gram_counts(docs: DataFrame, text: str) -> DataFrame:
     """``gram, n`` over all documents: counted within tasks, then summed by gram."""
+    def counted(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        seen, n = np.unique(np.concatenate(held), return_counts=True)
+        for i in range(0, len(seen), 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(seen[i:i + 100_000]), pa.array(n[i:i + 100_000])], names=["gram", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS ** ORDER, np.int32)
+        held, size = [], 0
         for batch in batches:
             for block in T.blocks(batch.column(0)):
                 gram, whole = grams(block)
-                np.add.at(total, gram[whole], 1)
-        seen = np.flatnonzero(total)
-        for i in range(0, len(seen), 100_000):
-            part = seen[i:i + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part].astype(np.int64))], names=["gram", "n"])
+                held.append(gram[whole])
+                size += len(gram)
+                if size > COUNTED_BYTES:
+                    yield from counted(held)
+                    held, size = [], 0
+        if held:
+            yield from counted(held)
 
     return (docs.select(F.col(text).cast("string")).mapInArrow(count, "gram long, n long")
             .groupBy("gram").agg(F.sum("n").alias("n")))
@@ -91,37 +78,60 @@ def discount(counts: DataFrame) -> Column:
     return F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
 
 
-def kneser_ney(counts: DataFrame) -> np.ndarray:
-    """Natural log probability of every possible run of four symbols, given its first three."""
-    orders = [counts]
+def kneser_ney(counts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``gram, logp``: natural log probability of the last byte of every wanted gram, given those before it.
+
+    ``counts`` holds ``gram, n`` of the text to learn from; ``wanted`` holds distinct ``gram``.
+    """
+    orders, asked = [counts], [wanted.select("gram")]
     for k in range(ORDER - 1, 0, -1):
-        orders.append(orders[-1].groupBy((F.col("gram") % SYMBOLS ** k).alias("gram")).agg(F.count(F.lit(1)).alias("n")))
-    table = np.full(1, 1 / SYMBOLS)
-    for k, counted in enumerate(reversed(orders), 1):
-        taken = counted.withColumn("taken", discount(counted)).withColumn("context", F.floor(F.col("gram") / SYMBOLS))
-        totals = taken.groupBy("context").agg(F.sum("n").alias("total"), F.sum("taken").alias("spare"))
-        rows = (taken.join(totals, "context")
-                .select("gram", "context", ((F.col("n") - F.col("taken")) / F.col("total")).alias("own"),
-                        (F.col("spare") / F.col("total")).alias("rest")).toArrow())
-        own, rest = np.zeros(SYMBOLS ** k), np.ones(SYMBOLS ** (k - 1))
-        own[rows["gram"].to_numpy()] = rows["own"].to_numpy()
-        rest[rows["context"].to_numpy()] = rows["rest"].to_numpy()
-        lower = table.reshape(-1, SYMBOLS) if k > 1 else np.full((1, SYMBOLS), table[0])
-        table = own + (rest.reshape(-1, len(lower), 1) * lower).reshape(-1)
-    return np.log(table).astype(np.float16)
-
-
-def perplexities(docs: DataFrame, model, text: str, keep: list[str] | None) -> DataFrame:
-    """Add ``perplexity``; null for a text of fewer than four bytes."""
+        shorter = (F.col("gram") % SYMBOLS ** k).alias("gram")
+        orders.append(orders[-1].groupBy(shorter).agg(F.count(F.lit(1)).alias("n")))
+        asked.append(asked[-1].select(shorter).distinct())
+    lower = None
+    for k, (counted, grams_asked) in enumerate(zip(reversed(orders), reversed(asked)), 1):
+        context = F.floor(F.col("gram") / SYMBOLS).alias("context")
+        taken = counted.withColumn("taken", discount(counted))
+        totals = taken.groupBy(context).agg(F.sum("n").alias("total"), F.sum("taken").alias("spare"))
+        known = taken.select("gram", (F.col("n") - F.col("taken")).alias("own"))
+        rows = (grams_asked.select("gram", context, (F.col("gram") % SYMBOLS ** (k - 1)).alias("shorter"))
+                .join(known, "gram", "left").join(totals, "context", "left"))
+        below = F.lit(1 / SYMBOLS)
+        if lower is not None:
+            rows, below = rows.join(lower.select(F.col("gram").alias("shorter"), F.col("p").alias("below")), "shorter"), F.col("below")
+        p = F.coalesce(F.col("own") / F.col("total"), F.lit(0.0)) + F.coalesce(F.col("spare") / F.col("total"), F.lit(1.0)) * below
+        lower = staged(rows.select("gram", p.alias("p")), "probabilities")
+    return lower.select("gram", F.log("p").cast("float").alias("logp"))
+
+
+class Model:
+    """Log probabilities of all n-grams of some documents, ready to be joined with each document's own."""
+
+    def __init__(self, table: DataFrame, max_broadcast: int = MAX_BROADCAST_GRAMS):
+        self.table, self.broadcast = table, None
+        if table.count() <= max_broadcast:
+            rows = table.toArrow()
+            gram, logp = rows["gram"].to_numpy(), rows["logp"].to_numpy()
+            order = np.argsort(gram)
+            self.broadcast = table.sparkSession.sparkContext.broadcast((gram[order], logp[order]))
+
+
+def perplexities(docs: DataFrame, model: Model, text: str, keep: list[str] | None) -> DataFrame:
+    """Add ``perplexity``; null for a text of fewer than ``ORDER`` bytes."""
+    if model.broadcast is None:
+        return _joined_perplexities(docs, model.table, text, keep)
+    table = model.broadcast
+
     def prepare():
-        table = model.value
+        known, logp = table.value
 
         def measure(column: pa.Array) -> list:
             out = []
             for block in T.blocks(column):
                 gram, whole = grams(block)
                 value, n = np.zeros(len(block.data), np.float32), np.zeros(len(block.data), np.int8)
-                value[:len(gram)], n[:len(gram)] = table[gram] * whole, whole
+                own, at = np.unique(gram[whole], return_inverse=True)
+                value[:len(gram)][whole], n[:len(gram)] = logp[np.searchsorted(known, own)][at], whole
                 n = T.per_row(n, block.offsets)
                 mean = T.per_row(value, block.offsets) / np.maximum(n, 1)
                 out.append(np.where(n > 0, np.exp(-mean), np.nan))
@@ -131,6 +141,25 @@ def perplexities(docs: DataFrame, model, text: str, keep: list[str] | None) -> D
     return T.add_columns(docs, text, "perplexity double", prepare, keep)
 
 
+def _joined_perplexities(docs: DataFrame, table: DataFrame, text: str, keep: list[str] | None) -> DataFrame:
+    """``perplexities`` by a shuffle of every document's n-grams; equal texts share their digest and so their result."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in T.blocks(batch.column(1), 1):
+                gram, whole = grams(block)
+                own, n = np.unique(gram[whole], return_counts=True)
+                digest = pa.repeat(batch.column(0)[block.first], len(own))
+                yield pa.RecordBatch.from_arrays([digest, pa.array(own), pa.array(n)], names=["digest", "gram", "n"])
+
+    digest = F.unhex(F.md5(T.quoted(docs, text).cast("string").cast("binary")))
+    own = docs.select(digest.alias("digest"), T.quoted(docs, text).cast("string").alias("text")).mapInArrow(count, "digest binary, gram long, n long")
+    scores = (own.join(table, "gram").groupBy(F.col("digest").alias("__scored"))
+              .agg(F.exp(-F.sum(F.col("n") * F.col("logp")) / F.sum("n")).alias("perplexity")))
+    kept = [c for c in (docs.columns if keep is None else keep) if c.lower() != "perplexity"]
+    return (docs.select(*(T.quoted(docs, c) for c in kept), digest.alias("__digest"))
+            .join(scores, F.col("__digest") == F.col("__scored"), "left").drop("__digest", "__scored"))
+
+
 def perplexity_filter(docs: DataFrame, labels: DataFrame, text: str = "text", language: str = "lang",
                       reach: float = 6.0, keep: list[str] | None = None) -> DataFrame:
     """Add ``perplexity``, its language's ``max_perplexity`` and ``kept`` to every document.
@@ -141,8 +170,8 @@ def perplexity_filter(docs: DataFrame, labels: DataFrame, text: str = "text", la
     limit over all; with none at all, and for texts too short to score, ``kept`` is true.
     """
     trusted = labelled(docs.select("doc_id", text, language), labels, "quality", 1)
-    model = docs.sparkSession.sparkContext.broadcast(kneser_ney(staged(gram_counts(trusted, text), "grams")))
-    known = perplexities(trusted, model, text, [language]).withColumn("__lang", F.coalesce(F.col(language), F.lit("")))
+    model = Model(kneser_ney(staged(gram_counts(trusted, text), "grams"), staged(gram_counts(docs, text), "grams")))
+    known = staged(perplexities(trusted, model, text, [language]).select("perplexity", F.coalesce(F.col(language), F.lit("")).alias("__lang")), "known")
     quartiles = F.percentile_approx("perplexity", [0.25, 0.75], 10_000)
     limit = (F.col("q")[1] + reach * F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(0.05)))
     limits = known.groupBy("__lang").agg(quartiles.alias("q")).select("__lang", limit.alias("__limit"))
