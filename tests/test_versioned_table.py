@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -170,3 +171,44 @@ def test_five_key_columns(spark):
     assert versions[("x", None, "7", "007", "a/b")] == 2
     assert versions[("x", None, "7", "7", "a:b")] == 1
     assert versions[(None, None, None, None, None)] == 1
+
+
+def test_many_batches_at_once_do_what_one_save_each_does(spark):
+    # Repeats within a batch, across batches and of stored rows; null ids and groups; batch 4 adds nothing.
+    batches = {2: [(1, 1), (2, 1), (2, 1), (None, None), (9, 2)], 3: [(2, 1), (3, 1), (2, 2), (None, None), (None, 1)],
+               4: [(1, 1), (3, 1)], 7: [(4, None), (5, 3), (1, 1), (0, 1)]}
+    frames = {n: batch(spark, rows(own)).withColumn("number", F.lit(n)) for n, own in batches.items()}
+    stored = batch(spark, rows([(0, 1), (9, 2)]))
+    whole, shared = (lambda table: table), (lambda table: table.share_versions())
+    for prepare, rows_per_write in ((whole, 5), (shared, 1000)):
+        one_by_one, at_once = new_table(spark), new_table(spark)
+        for table in (one_by_one, at_once):
+            table.save(stored, order=["pos"])
+            prepare(table)
+        expected = [(n, one_by_one.save(frame, order=["pos"])) for n, frame in frames.items()]
+        found = at_once.save_batches(reduce(lambda a, b: b.unionByName(a), frames.values()), "number", ["pos"], rows_per_write)
+        assert [(n, plain(r)) for n, r in found] == [(n, plain(r)) for n, r in expected]
+        assert content(at_once.live()) == content(one_by_one.live())
+        assert content(at_once.files()) == content(one_by_one.files())
+        assert sorted(map(str, at_once.registrations())) == sorted(map(str, one_by_one.registrations()))
+
+
+def plain(result):
+    return result.n_unique, result.n_new, sorted(map(str, result.touched)), sorted(map(str, result.written))
+
+
+def content(frame):
+    return sorted(map(str, frame.collect()))
+
+
+def test_the_jobs_of_further_batches_are_few(spark):
+    def jobs(n, label):
+        rows_of = [batch(spark, rows([(100 * k + i, 1) for i in range(3)])).withColumn("number", F.lit(k)) for k in range(n)]
+        batches = spark.createDataFrame(reduce(lambda a, b: a.unionByName(b), rows_of).collect(), rows_of[0].schema)
+        table = new_table(spark)
+        spark.sparkContext.setJobGroup(label, label)
+        table.save_batches(batches, "number", order=["pos"])
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(label))
+
+    assert jobs(6, "six batches") <= jobs(2, "two batches") + 4
